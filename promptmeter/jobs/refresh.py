@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.operators.sessions import join_sessions
+from promptmeter.plans import end_to_end
 from promptmeter.plans.refresh import join_columns, refresh_tables
 from promptmeter.runtime import new_run_dir, use_utc
-from promptmeter.sources.landed import read_sessions, write_sessions
-from promptmeter.sources.tables import read_prompt_log, read_response_log
+from promptmeter.sources.landed import read_model_daily, read_sessions, write_sessions
+from promptmeter.sources.tables import read_feed, read_prompt_log, read_response_log
 
 
 def sessions_of(spark: SparkSession, root: str) -> DataFrame:
@@ -39,3 +40,27 @@ def refresh_sessions(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "sessions")
     write_sessions(sessions_of(spark, root), out)
     return read_sessions(spark, out)
+
+
+def feed_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """End to end: land the feed next to the landed tables, then rebuild
+    sessions and the daily model table over all of them."""
+    use_utc(spark)
+    run = new_run_dir(spark, "feed-to-gold")
+    _, gold = end_to_end.feed_to_gold(
+        spark, read_feed(spark, root), f"{run}/landing", f"{run}/tables",
+        read_prompt_log(spark, root), read_response_log(spark, root))
+    return gold
+
+
+def upsert_model_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Build sessions and the daily model table from the landed tables, then
+    land the feed and merge its rows in, rewriting only the changed days."""
+    use_utc(spark)
+    run = new_run_dir(spark, "upsert")
+    tables = f"{run}/tables"
+    prompts, responses = read_prompt_log(spark, root), read_response_log(spark, root)
+    refresh_tables(spark, prompts, responses, tables)
+    end_to_end.ingest_and_merge(spark, read_feed(spark, root), f"{run}/landing", tables,
+                                prompts, responses)
+    return read_model_daily(spark, tables)
