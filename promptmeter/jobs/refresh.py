@@ -15,7 +15,7 @@ from promptmeter.plans import end_to_end
 from promptmeter.plans.refresh import join_columns, refresh_tables
 from promptmeter.runtime import new_run_dir, use_utc
 from promptmeter.sources.landed import read_model_daily, read_sessions, write_sessions
-from promptmeter.sources.tables import read_feed, read_prompt_log, read_response_log
+from promptmeter.sources.tables import read_feed, read_prompt_log, read_response_log, spread
 
 
 def sessions_of(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def feed_to_gold(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "feed-to-gold")
     _, gold = end_to_end.feed_to_gold(
-        spark, read_feed(spark, root), f"{run}/landing", f"{run}/tables",
+        spark, spread(read_feed(spark, root)), f"{run}/landing", f"{run}/tables",
         read_prompt_log(spark, root), read_response_log(spark, root))
     return gold
 
@@ -61,6 +61,6 @@ def upsert_model_daily(spark: SparkSession, root: str) -> DataFrame:
     tables = f"{run}/tables"
     prompts, responses = read_prompt_log(spark, root), read_response_log(spark, root)
     refresh_tables(spark, prompts, responses, tables)
-    end_to_end.ingest_and_merge(spark, read_feed(spark, root), f"{run}/landing", tables,
+    end_to_end.ingest_and_merge(spark, spread(read_feed(spark, root)), f"{run}/landing", tables,
                                 prompts, responses)
     return read_model_daily(spark, tables)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from promptmeter.functions import redaction
 from promptmeter.functions.text import prompt_fingerprint as fingerprint_of
-from promptmeter.sources.tables import read_table
+from promptmeter.sources.tables import read_table, spread
 
 DOCUMENTS = "documents"
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, DOCUMENTS).select("doc_id", "text")
+    return spread(read_table(spark, root, DOCUMENTS).select("doc_id", "text"))
 
 
 def redact_emails(spark: SparkSession, root: str) -> DataFrame:

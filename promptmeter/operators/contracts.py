@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from promptmeter.functions.redaction import redact_text
 from promptmeter.functions.time import arrival_date, arrival_hour
 from promptmeter.operators.decode import (
-    TEXT_MAP, is_utf8, render_json_nulls, strict_document, text_fields, value_text,
-    variant_string, variant_type)
+    TEXT_MAP, is_utf8, parse_once, render_json_nulls, value_text, variant_string, variant_type)
 from promptmeter.schemas import (
     PROMPT_FIELDS, PROMPTS_TOPIC, RESPONSE_FIELDS, RESPONSE_INTEGRAL_FIELDS)
 
@@ -138,13 +137,11 @@ def classify_feed(feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC,
     ``landed_at`` is the landing time; by default the time of the run.
     """
     value = F.col("value")
-    staged = feed.select(
+    staged = parse_once(feed.select(
         "topic", "partition", "offset", "value",
-        strict_document(value).alias(_DOC),
-        text_fields(value).alias(_FIELDS),
         arrival_date(landed_at).alias("date"),
         arrival_hour(landed_at).alias("hour"),
-    )
+    ), "value", _DOC, _FIELDS)
     doc, fields = F.col(_DOC), F.col(_FIELDS)
     is_prompt_topic = F.col("topic") == F.lit(prompts_topic)
     reasons = F.when(is_prompt_topic, prompt_reasons(value, doc)).otherwise(

@@ -19,6 +19,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing, regular expressions,
+    hashing) at least one partition per core.
+
+    A large table is read in many splits and passes through unchanged. A
+    small one that Spark reads as a few splits (one file with one row group)
+    would leave all the work to a few tasks, so it is spread round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Raw feed records: key, value, topic, partition, offset, timestamp."""
     return read_table(spark, root, FEED_TABLE)
@@ -66,5 +80,5 @@ def read_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "FEED_TABLE", "MODEL_DAILY_COLUMNS", "PROMPT_TABLE", "RESPONSE_TABLE", "ROLLUP_TABLE",
     "day_from_text", "read_daily_rollup", "read_feed", "read_prompt_log",
-    "read_response_log", "read_table", "type_model_daily",
+    "read_response_log", "read_table", "spread", "type_model_daily",
 ]
