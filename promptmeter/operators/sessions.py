@@ -8,7 +8,13 @@ give m x n sessions, and responses without a prompt drop out.
 Both sides grow with traffic, so the join is a shuffle (sort-merge) join on
 ``prompt_id``; no broadcast is forced. With AQE on, Spark still broadcasts a
 side that turns out small at run time and splits a skewed ``prompt_id``
-partition of the prompt side.
+partition of the prompt side. A left outer join cannot have its right side
+split, so ids answered by very many response rows (``hot_key_rows`` or
+more) are salted: their responses are spread over ``salt_buckets`` random
+buckets and their prompt rows are copied into every bucket, and the join
+key becomes (``prompt_id``, bucket). A hot id always has responses, so a
+copy that finds nothing in its bucket is dropped; the result is exactly the
+plain left join.
 """
 
 from __future__ import annotations
@@ -17,10 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.functions.time import activity_day, parse_event_time
+from promptmeter.runtime import shared_dir
 from promptmeter.schemas import SESSION_COLUMNS
 
 RESPONSE_METRICS = ["latency_ms", "tokens_in", "tokens_out", "total_cost_usd", "http_status"]
 
+# An id answered by this many response rows is split over several tasks.
+HOT_KEY_ROWS = 10_000
+SALT_BUCKETS = 32
+
 
 def prompt_side(prompts: DataFrame) -> DataFrame:
     """Columns the join takes from prompts: id, user, team, model, prompt time."""
@@ -36,14 +47,48 @@ def response_side(responses: DataFrame) -> DataFrame:
         *[F.col(c) for c in RESPONSE_METRICS])
 
 
-def join_sessions(prompts: DataFrame, responses: DataFrame) -> DataFrame:
+def hot_ids(responses: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Ids answered by at least ``hot_key_rows`` response rows.
+
+    A partial aggregation on one narrow column; the result is joined, never
+    collected, so Spark broadcasts it only when it proves small.
+    """
+    return (responses.groupBy("prompt_id").agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") >= hot_key_rows).select("prompt_id"))
+
+
+def join_sessions(prompts: DataFrame, responses: DataFrame,
+                  hot_key_rows: int | None = HOT_KEY_ROWS,
+                  salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Left outer equi-join of prompts to responses on exact ``prompt_id``.
 
     Id, user, team and model come from the prompt; latency, tokens, cost and
     status from the response (null when unanswered). ``day`` is the UTC date
-    of the response time, else of the prompt time.
+    of the response time, else of the prompt time. ``hot_key_rows=None``
+    turns the salting of hot ids off.
     """
-    joined = prompt_side(prompts).join(response_side(responses), "prompt_id", "left")
+    p, r = prompt_side(prompts), response_side(responses)
+    if hot_key_rows is None:
+        joined = p.join(r, "prompt_id", "left")
+    else:
+        # Both sides are matched against the hot ids; storing the small set
+        # once (in the shared checkpoint folder) scans responses for it once.
+        shared_dir(responses.sparkSession)
+        hot = hot_ids(responses, hot_key_rows).withColumn("_hot", F.lit(True)) \
+            .checkpoint(eager=True)
+        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+        bucket = F.floor(F.rand(17) * salt_buckets).cast("int")
+        r = (r.join(hot, "prompt_id", "left")
+             .select(*r.columns, F.when(is_hot, bucket).otherwise(F.lit(0)).alias("_salt"),
+                     F.lit(True).alias("_answered")))
+        every_bucket = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        p = (p.join(hot, "prompt_id", "left")
+             .select(*p.columns, is_hot.alias("_hot"),
+                     F.explode(F.when(is_hot, every_bucket).otherwise(F.array(F.lit(0))))
+                     .alias("_salt")))
+        joined = (p.join(r, ["prompt_id", "_salt"], "left")
+                  .where(~(F.col("_hot") & F.col("_answered").isNull()))
+                  .drop("_salt", "_hot", "_answered"))
     return joined.withColumn("day", activity_day(F.col("response_ts"), F.col("prompt_ts"))) \
         .select(*SESSION_COLUMNS)
 
@@ -54,10 +99,14 @@ def project_sessions(joined: DataFrame) -> DataFrame:
 
 
 def unanswered_prompts(prompts: DataFrame, responses: DataFrame) -> DataFrame:
-    """Prompt rows whose ``prompt_id`` no response row carries (anti-join)."""
-    return prompts.join(responses.select("prompt_id"), "prompt_id", "left_anti")
+    """Prompt rows whose ``prompt_id`` no response row carries (anti-join).
+
+    The ids on the lookup side are deduplicated first, map-side, so an id
+    with very many rows costs one row in the shuffle.
+    """
+    return prompts.join(responses.select("prompt_id").distinct(), "prompt_id", "left_anti")
 
 
 def orphan_responses(prompts: DataFrame, responses: DataFrame) -> DataFrame:
     """Response rows whose ``prompt_id`` no prompt row carries (anti-join)."""
-    return responses.join(prompts.select("prompt_id"), "prompt_id", "left_anti")
+    return responses.join(prompts.select("prompt_id").distinct(), "prompt_id", "left_anti")

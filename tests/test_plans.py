@@ -38,6 +38,7 @@ def test_no_python_evaluation(spark, data_dir, job):
 def test_join_scans_skip_prompt_text_and_flags(spark, data_dir):
     plan = _plan(refresh.sessions_of(spark, f"{data_dir}/sf0.001"))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    # Each table is scanned once; the hot ids come from a stored checkpoint.
     assert len(schemas) == 2
     assert all("prompt:" not in s and "flags" not in s and "extra" not in s for s in schemas)
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
