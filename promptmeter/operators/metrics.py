@@ -65,9 +65,15 @@ def approx_p95_latency(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame
     return sessions.groupBy("day", "model").agg(request_count(), approx_p95(accuracy=accuracy))
 
 
-def approx_distinct_users(sessions: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Exact requests and a HyperLogLog++ estimate of distinct users per day
-    and model. The sketch has a fixed size whatever the group holds."""
+def approx_distinct_users(sessions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact requests and an estimate of distinct users per day and model.
+
+    Uses a DataSketches HLL sketch: while a group holds few users the sketch
+    keeps their hashes, so small counts come out exact; beyond that it holds
+    2^lg_config_k registers (relative standard error 1.04 / 2^(k/2), 0.8%
+    for k = 14) whatever the group size, and partial sketches merge across
+    tasks before the shuffle.
+    """
+    sketch = F.hll_sketch_agg(F.col("user_id"), lg_config_k)
     return sessions.groupBy("day", "model").agg(
-        request_count(),
-        F.approx_count_distinct("user_id", relative_sd).cast("bigint").alias("users"))
+        request_count(), F.hll_sketch_estimate(sketch).cast("bigint").alias("users"))
