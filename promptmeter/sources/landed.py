@@ -64,13 +64,20 @@ def read_landed(spark: SparkSession, root: str, kind: str, schema: T.StructType
     return reader.parquet(landed_path(root, kind))
 
 
-def replace_partitioned(df: DataFrame, path: str, partition_col: str = "day") -> None:
-    """Replace the whole table at ``path``; no partition of an earlier run survives.
-
-    Rows are written from the partitions they are in, without a shuffle by
-    day: a busy day would otherwise land in one task. Spark sorts each task's
-    rows by day before writing, so a task writes one file per day it holds.
+def by_partition(df: DataFrame, partition_col: str = "day") -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task of a join writes a small file into every day it
+    holds. A ``rebalance`` hint lets AQE cut the data into output tasks of
+    about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, merging small
+    days into one task and splitting a busy day over several, so files come
+    out large and no task writes an unbounded day.
     """
+    return df.hint("rebalance", partition_col)
+
+
+def replace_partitioned(df: DataFrame, path: str, partition_col: str = "day") -> None:
+    """Replace the whole table at ``path``; no partition of an earlier run survives."""
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .partitionBy(partition_col)
@@ -79,14 +86,17 @@ def replace_partitioned(df: DataFrame, path: str, partition_col: str = "day") ->
 
 def write_sessions(df: DataFrame, root: str) -> None:
     """Write the sessions table, partitioned by day, replacing every day."""
-    replace_partitioned(df.select(*[f.name for f in SESSIONS.fields]), sessions_path(root))
+    replace_partitioned(by_partition(df.select(*[f.name for f in SESSIONS.fields])),
+                        sessions_path(root))
 
 
 def write_model_daily(df: DataFrame, root: str) -> None:
     """Write the daily model table, partitioned by day, replacing every day."""
-    # One row per (day, model): small at any traffic volume, so a few files do.
+    # One row per (day, model): small at any traffic volume, so one task
+    # writes it. A shuffle (not a coalesce) keeps the aggregation before it
+    # running in parallel.
     ordered = (df.select(*[f.name for f in MODEL_DAILY.fields])
-               .coalesce(1).sortWithinPartitions("day", "model"))
+               .repartition(1).sortWithinPartitions("day", "model"))
     replace_partitioned(ordered, model_daily_path(root))
 
 
@@ -119,7 +129,7 @@ def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 __all__ = [
-    "PROMPTS", "REJECTS", "RESPONSES", "empty_like", "landed_path", "model_daily_path",
+    "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "empty_like", "landed_path", "model_daily_path",
     "read_landed", "read_model_daily", "read_sessions", "replace_partitioned", "sessions_path",
     "write_landed", "write_model_daily", "write_sessions",
 ]
