@@ -24,9 +24,10 @@ def p95_latency(column: str = "latency_ms") -> Column:
         .cast("bigint").alias("p95_latency_ms")
 
 
-def approx_p95(column: str = "latency_ms", accuracy: int = 10_000) -> Column:
+def approx_p95(column: str = "latency_ms", accuracy: int = 1_000) -> Column:
     """Approximate p95 from a bounded-size quantile summary; one of the
-    latencies, with a rank error of at most k / accuracy."""
+    latencies, with a rank error of at most k / accuracy (0.1% by default).
+    The summary holds O(accuracy) entries per group whatever its size."""
     return F.percentile_approx(F.col(column), 0.95, accuracy).cast("bigint").alias("p95_latency_ms")
 
 
@@ -60,7 +61,7 @@ def overall_p95_latency(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("model").agg(request_count(), p95_latency(), error_rate())
 
 
-def approx_p95_latency(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_p95_latency(sessions: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Exact requests and approximate p95 latency per activity day and model."""
     return sessions.groupBy("day", "model").agg(request_count(), approx_p95(accuracy=accuracy))
 

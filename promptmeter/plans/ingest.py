@@ -42,7 +42,9 @@ def run_ingest(feed: DataFrame, landing_root: str, prompts_topic: str = PROMPTS_
     """
     landed_at = landed_at or dt.datetime.now(dt.timezone.utc)
     classified = classify_feed(feed, prompts_topic, F.lit(landed_at).cast("timestamp"))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    # The unredacted prompt text is only needed by the hash audit; it is not
+    # kept in the cache.
+    classified = classified.drop("raw_prompt").persist(StorageLevel.MEMORY_AND_DISK)
     written = {}
     try:
         for kind, select in ((PROMPTS, accepted_prompts), (RESPONSES, accepted_responses),
