@@ -36,16 +36,21 @@ def read_kafka_stream(spark: SparkSession, brokers: str,
 
 
 def read_envelope_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None,
+                         partitions: int | None = None) -> DataFrame:
     """Feed records from Parquet envelope files appearing in ``folder``.
 
     Every file is read once, in arrival order; the checkpoint of the query
-    that consumes the stream records which files were done.
+    that consumes the stream records which files were done. A file is read
+    by one task per row group, so when producers write few large files,
+    ``partitions`` spreads each micro-batch round-robin over that many tasks
+    before the records are decoded (with Kafka, use ``minPartitions``).
     """
     reader = spark.readStream.schema(FEED).option("pathGlobFilter", file_glob)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream if partitions is None else stream.repartition(partitions)
 
 
 def read_event_stream(spark: SparkSession, source: str, topics: Sequence[str] = (
