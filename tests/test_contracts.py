@@ -36,6 +36,7 @@ def _changed(base: dict, **changes) -> bytes:
 _DROP = object()
 
 # Each case changes one thing in a valid event: (topic, value, expected kind).
+# All events, including the deliberately broken ones, are made up for the test.
 CASES = [
     ("llm.prompts", _changed(PROMPT), "prompt"),
     ("llm.prompts", _changed(PROMPT, prompt=_DROP), "prompt"),
@@ -111,6 +112,7 @@ def test_reject_payload_is_redacted_text(spark):
 
 
 def test_decode_events_tolerates_repeated_keys(spark):
+    # Damaged values made up for the test.
     records = [("llm.prompts", b'{"event_type": "prompt", "team": "a", "team": "b", "prompt_id": "x"}'),
                ("llm.prompts", b'{"event_type": 42, "prompt_id": null}'),
                ("llm.prompts", b"[1]"), ("llm.prompts", b'{"a": '), ("llm.prompts", b"\xff{}")]

@@ -15,6 +15,7 @@ from promptmeter.functions import (
     utc_hour_of_day)
 from promptmeter.operators.metrics import p95_latency
 
+# Addresses and numbers below are made up for the test.
 REDACTION_CASES = [
     ("mail a.b+c@x-y.example.org.", "mail [REDACTED_EMAIL]."),
     ("user123456@example.com", "[REDACTED_EMAIL]"),
