@@ -71,3 +71,23 @@ def test_graceful_stop_lands_what_was_read(spark, data_dir, run_dir):
     assert not any(q.isActive for q in streams.queries.values())
     assert sum(streams.rows_written().values()) == feed.count()
     assert landed_positions(spark, landing).count() == feed.count()
+
+
+def test_replaying_a_rollup_batch_changes_nothing(spark, run_dir):
+    from promptmeter.streaming.model_daily import ROW, apply_batch
+    first = [("prompt", "a", "u", "t", "m", "2024-01-01T23:00:00Z", None, None, None, None, None),
+             ("prompt", "b", "u", "t", "m", "2024-01-01T10:00:00Z", None, None, None, None, None)]
+    second = [("response", "a", None, None, None, "2024-01-02T00:00:05Z", 9, 1, 1, 0.3, 200),
+              ("prompt", "a", "u", "t", "m", "2024-01-01T23:00:00Z", None, None, None, None, None)]
+    tables = f"{run_dir}/tables"
+    apply_batch(spark.createDataFrame(first, ROW), 0, tables)
+    apply_batch(spark.createDataFrame(second, ROW), 1, tables)
+    once = _metrics(read_model_daily(spark, tables))
+    apply_batch(spark.createDataFrame(second, ROW), 1, tables)
+    assert _metrics(read_model_daily(spark, tables)) == once
+    prompts = spark.createDataFrame([r[1:6] for r in first + second if r[0] == "prompt"],
+                                    "prompt_id string, user_id string, team string, model string, ts string")
+    responses = spark.createDataFrame([(r[1], r[5]) + r[6:] for r in second if r[0] == "response"],
+                                      "prompt_id string, ts string, latency_ms bigint, tokens_in bigint, "
+                                      "tokens_out bigint, total_cost_usd double, http_status bigint")
+    assert once == _metrics(refresh_tables(spark, prompts, responses, f"{run_dir}/scratch"))
