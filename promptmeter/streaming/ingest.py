@@ -2,6 +2,8 @@
 
 Three streaming queries read the same source, each feeding one native
 Parquet file sink (prompts, responses, rejects) with its own checkpoint.
+The prompt and response queries route by topic before decoding, so each
+record is parsed by its own kind's query and by the reject query only.
 The file sink commits each micro-batch atomically through its
 ``_spark_metadata`` log, and the checkpoint records the source position
 before a batch runs, so a restarted query replays an interrupted batch and
@@ -75,9 +77,15 @@ def start_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: str
     ``rows_per_file`` (files of millions of rows) and use the Kafka source's
     ``minOffsetsPerTrigger`` to size batches.
     """
-    classified = classify_feed(feed_stream, prompts_topic)
+    on_prompt_topic = F.col("topic") == F.lit(prompts_topic)
+    # Each sink decodes only what it can land: the prompt sink only records
+    # of the prompt topic, the response sink only the others (the filter on
+    # the topic runs before any parsing); only the reject sink sees all.
+    routes = {PROMPTS: on_prompt_topic, RESPONSES: ~on_prompt_topic, REJECTS: None}
     queries = {}
     for kind, select in SINKS:
+        source = feed_stream if routes[kind] is None else feed_stream.where(routes[kind])
+        classified = classify_feed(source, prompts_topic)
         rows = select(classified).observe(f"landed_{kind}", F.count(F.lit(1)).alias("rows"))
         writer = (rows.writeStream.format("parquet")
                   .outputMode("append")
