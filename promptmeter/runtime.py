@@ -39,6 +39,21 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none
+    (Spark Connect clients)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
+    """Cores Spark schedules tasks on by default."""
+    context = spark_context(spark)
+    return context.defaultParallelism if context is not None else fallback
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -48,17 +63,20 @@ def shared_dir(spark: SparkSession) -> str:
     registered; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark_context(spark)
     if configured:
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="promptmeter-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(local)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

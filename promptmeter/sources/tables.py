@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmeter.runtime import table_path
+from promptmeter.runtime import spark_context, table_path
 from promptmeter.schemas import MODEL_DAILY_COLUMNS
 
 FEED_TABLE = "telemetry_feed"
@@ -27,7 +27,10 @@ def spread(df: DataFrame) -> DataFrame:
     small one that Spark reads as a few splits (one file with one row group)
     would leave all the work to a few tasks, so it is spread round-robin.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    context = spark_context(df.sparkSession)
+    if context is None:
+        return df
+    cores = context.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
