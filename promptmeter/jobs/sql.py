@@ -234,3 +234,45 @@ SELECT prompt_id, date, hour,
 FROM prompt_log
 WHERE regexp_matches(prompt, '{_EMAIL}') OR regexp_matches(prompt, '{_LONG_NUMBER}')
 """
+
+REDACT_NUMBERS_SQL = f"""
+SELECT doc_id, regexp_replace(text, '{_LONG_NUMBER}', '[REDACTED_NUMBER]', 'g') AS text FROM documents
+"""
+
+REDACT_TEXT_SQL = f"""
+WITH redacted AS (
+  SELECT doc_id, text AS original,
+         regexp_replace(regexp_replace(text, '{_EMAIL}', '[REDACTED_EMAIL]', 'g'),
+                        '{_LONG_NUMBER}', '[REDACTED_NUMBER]', 'g') AS text
+  FROM documents
+)
+SELECT doc_id, text, text <> original AS changed FROM redacted
+"""
+
+# A word is a run of characters other than Unicode separators, tab, line
+# feed, vertical tab, form feed, carriage return, U+001C-U+001F and U+0085.
+_WORD = r"[^\p{Z}\t\n\x0B\f\r\x1C-\x1F\x85]+"
+
+ESTIMATE_TOKENS_SQL = f"""
+SELECT prompt_id, CAST(len(regexp_extract_all(prompt, '{_WORD}')) AS BIGINT) AS words,
+       CAST(len(regexp_extract_all(prompt, '{_WORD}')) * 13 // 10 AS BIGINT) AS est_tokens
+FROM prompt_log
+"""
+
+REQUEST_COST_SQL = """
+SELECT prompt_id, tokens_in, tokens_out,
+       CAST(round(CAST(tokens_in + tokens_out AS DECIMAL(20, 0)) * 0.01 / 1000, 5) AS DOUBLE) AS cost_usd
+FROM response_log
+"""
+
+ARRIVAL_PARTITION_SQL = """
+SELECT topic, "partition", "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+       strftime(timezone('UTC', "timestamp"), '%H') AS hour
+FROM telemetry_feed
+"""
+
+FORMAT_EVENT_TIME_SQL = """
+SELECT topic, "partition", "offset",
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS ts_text
+FROM telemetry_feed
+"""
