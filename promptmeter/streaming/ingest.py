@@ -68,8 +68,9 @@ def start_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: str
     """Start landing a feed stream under ``landing_root``.
 
     A file is closed every ``rows_per_file`` rows and a micro-batch runs
-    every ``flush_secs`` seconds, also when idle; with ``available_now`` the
-    queries land everything available and stop. Progress is kept under
+    every ``flush_secs`` seconds; each micro-batch lands everything it read
+    before it commits, so no row waits in a buffer when the feed goes quiet.
+    With ``available_now`` the queries land everything available and stop. Progress is kept under
     ``checkpoint_root``, one folder per sink. Each trigger reports the rows
     it wrote as the observed metric ``landed_<table>``.
 

@@ -91,3 +91,26 @@ def test_replaying_a_rollup_batch_changes_nothing(spark, run_dir):
                                       "prompt_id string, ts string, latency_ms bigint, tokens_in bigint, "
                                       "tokens_out bigint, total_cost_usd double, http_status bigint")
     assert once == _metrics(refresh_tables(spark, prompts, responses, f"{run_dir}/scratch"))
+
+
+def test_files_close_at_the_row_count(spark, run_dir):
+    import glob
+    import json as js
+
+    import pyarrow.parquet as pq
+
+    from promptmeter.schemas import FEED
+    from promptmeter.sources.feed import read_envelope_stream
+    from promptmeter.streaming.ingest import resume_ingest
+    # 120 made-up prompts, written as one file so one task lands them.
+    rows = []
+    for i in range(120):
+        event = {"event_type": "prompt", "ts": "2024-01-01T10:00:00+00:00", "prompt_id": f"p{i}",
+                 "user_id": "u", "team": "t", "model": "m", "prompt": "hi", "prompt_hash": "h"}
+        rows.append((None, js.dumps(event).encode(), "llm.prompts", 0, i, None, 0))
+    spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{run_dir}/feed")
+    written = resume_ingest(read_envelope_stream(spark, f"{run_dir}/feed"), f"{run_dir}/landing",
+                            f"{run_dir}/ckpt", rows_per_file=50)
+    assert written["prompts"] == 120
+    files = glob.glob(f"{run_dir}/landing/bronze/prompts/date=*/hour=*/*.parquet")
+    assert sorted(pq.ParquetFile(f).metadata.num_rows for f in files) == [20, 50, 50]
