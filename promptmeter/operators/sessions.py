@@ -10,11 +10,12 @@ Both sides grow with traffic, so the join is a shuffle (sort-merge) join on
 side that turns out small at run time and splits a skewed ``prompt_id``
 partition of the prompt side. A left outer join cannot have its right side
 split, so ids answered by very many response rows (``hot_key_rows`` or
-more) are salted: their responses are spread over ``salt_buckets`` random
-buckets and their prompt rows are copied into every bucket, and the join
-key becomes (``prompt_id``, bucket). A hot id always has responses, so a
-copy that finds nothing in its bucket is dropped; the result is exactly the
-plain left join.
+more) are salted: their responses are spread over random buckets of about
+``hot_key_rows`` rows each (at most ``max_salt_buckets`` per id), their
+prompt rows are copied into every bucket of their id, and the join key
+becomes (``prompt_id``, bucket). A hot id always has responses, so a copy
+that finds nothing in its bucket is dropped; the result is exactly the
+plain left join, whatever the number of buckets.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ from promptmeter.schemas import SESSION_COLUMNS
 
 RESPONSE_METRICS = ["latency_ms", "tokens_in", "tokens_out", "total_cost_usd", "http_status"]
 
-# An id answered by this many response rows is split over several tasks.
+# An id answered by this many response rows is split over several tasks,
+# in buckets of about this many rows.
 HOT_KEY_ROWS = 10_000
-SALT_BUCKETS = 32
+MAX_SALT_BUCKETS = 4_096
 
 
 def prompt_side(prompts: DataFrame) -> DataFrame:
@@ -47,19 +49,23 @@ def response_side(responses: DataFrame) -> DataFrame:
         *[F.col(c) for c in RESPONSE_METRICS])
 
 
-def hot_ids(responses: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Ids answered by at least ``hot_key_rows`` response rows.
+def hot_ids(responses: DataFrame, hot_key_rows: int = HOT_KEY_ROWS,
+            max_salt_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+    """Ids answered by at least ``hot_key_rows`` response rows, with the
+    number of buckets their rows are spread over.
 
     A partial aggregation on one narrow column; the result is joined, never
     collected, so Spark broadcasts it only when it proves small.
     """
+    buckets = F.least(F.ceil(F.col("rows") / F.lit(hot_key_rows)), F.lit(max_salt_buckets))
     return (responses.groupBy("prompt_id").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") >= hot_key_rows).select("prompt_id"))
+            .where(F.col("rows") >= hot_key_rows)
+            .select("prompt_id", buckets.cast("int").alias("_buckets")))
 
 
 def join_sessions(prompts: DataFrame, responses: DataFrame,
                   hot_key_rows: int | None = HOT_KEY_ROWS,
-                  salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                  max_salt_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
     """Left outer equi-join of prompts to responses on exact ``prompt_id``.
 
     Id, user, team and model come from the prompt; latency, tokens, cost and
@@ -74,14 +80,13 @@ def join_sessions(prompts: DataFrame, responses: DataFrame,
         # Both sides are matched against the hot ids; storing the small set
         # once (in the shared checkpoint folder) scans responses for it once.
         shared_dir(responses.sparkSession)
-        hot = hot_ids(responses, hot_key_rows).withColumn("_hot", F.lit(True)) \
-            .checkpoint(eager=True)
-        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-        bucket = F.floor(F.rand(17) * salt_buckets).cast("int")
+        hot = hot_ids(responses, hot_key_rows, max_salt_buckets).checkpoint(eager=True)
+        is_hot = F.col("_buckets").isNotNull()
+        bucket = F.floor(F.rand(17) * F.col("_buckets")).cast("int")
         r = (r.join(hot, "prompt_id", "left")
              .select(*r.columns, F.when(is_hot, bucket).otherwise(F.lit(0)).alias("_salt"),
                      F.lit(True).alias("_answered")))
-        every_bucket = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        every_bucket = F.sequence(F.lit(0), F.col("_buckets") - 1)
         p = (p.join(hot, "prompt_id", "left")
              .select(*p.columns, is_hot.alias("_hot"),
                      F.explode(F.when(is_hot, every_bucket).otherwise(F.array(F.lit(0))))
