@@ -94,12 +94,13 @@ def join_sessions(prompts: DataFrame, responses: DataFrame,
         joined = (p.join(r, ["prompt_id", "_salt"], "left")
                   .where(~(F.col("_hot") & F.col("_answered").isNull()))
                   .drop("_salt", "_hot", "_answered"))
-    return joined.withColumn("day", activity_day(F.col("response_ts"), F.col("prompt_ts"))) \
-        .select(*SESSION_COLUMNS)
+    return project_sessions(
+        joined.withColumn("day", activity_day(F.col("response_ts"), F.col("prompt_ts"))))
 
 
 def project_sessions(joined: DataFrame) -> DataFrame:
-    """The eleven session columns plus ``day``, in table order."""
+    """The eleven session columns plus ``day``, in table order: id, user, team
+    and model of the prompt; times of both sides; the response's metrics."""
     return joined.select(*SESSION_COLUMNS)
 
 

@@ -124,12 +124,8 @@ def read_model_daily(spark: SparkSession, root: str, snapshot: str | None = None
     return type_model_daily(df)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 __all__ = [
-    "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "empty_like", "landed_path", "model_daily_path",
+    "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "landed_path", "model_daily_path",
     "read_landed", "read_model_daily", "read_sessions", "replace_partitioned", "sessions_path",
     "write_landed", "write_model_daily", "write_sessions",
 ]
