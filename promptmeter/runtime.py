@@ -10,8 +10,28 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+def object_store_conf(endpoint: str, access_key: str, secret_key: str,
+                      region: str = "us-east-1", path_style: bool = True,
+                      ssl: bool = False) -> dict[str, str]:
+    """Settings for an S3-compatible object store reached as ``s3a://`` paths.
+
+    Pass the result as ``extra`` to :func:`build_session`, or set the keys on
+    the cluster; tables then live under ``s3a://bucket/...`` roots. Needs the
+    Hadoop AWS connector on the classpath.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.endpoint.region": region,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "promptmeter",
-                  shuffle_partitions: int = 8, **extra_conf: str) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None,
+                  **extra_conf: str) -> SparkSession:
     """A session configured the way the jobs expect to run.
 
     AQE stays on so Spark can coalesce small shuffle partitions, turn a join
@@ -28,6 +48,8 @@ def build_session(master: str = "local[*]", app_name: str = "promptmeter",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     for key, value in extra_conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

@@ -129,3 +129,12 @@ def test_p95_is_the_value_at_rank_ceil(spark, size):
 def test_p95_of_no_latency_is_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "latency_ms bigint")
     assert df.agg(p95_latency()).collect()[0][0] is None
+
+
+def test_object_store_settings():
+    from promptmeter.runtime import object_store_conf
+    # Endpoint and keys are made up for the test.
+    conf = object_store_conf("http://store:9000", "key", "secret")
+    assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
