@@ -189,3 +189,17 @@ def test_approximations_on_a_large_group(spark):
     assert users.requests == 300_000 and abs(users.users - 120_000) <= 0.05 * 120_000
     p95 = approx_p95_latency(rows).collect()[0]
     assert abs(p95.p95_latency_ms - 285_000) <= 3_000
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reject_payloads(spark, data_dir, folder):
+    from brute_force import redact
+    feed = _table(data_dir, folder, "telemetry_feed", ["topic", "partition", "offset", "value"])
+    want = Counter()
+    for r in feed:
+        if classify(r["topic"], r["value"])[0] == "reject":
+            text = r["value"].decode("utf-8", errors="replace")
+            want[(r["topic"], r["partition"], r["offset"], redact(text))] += 1
+    rows = ingest.ingest_rejects(spark, f"{data_dir}/{folder}").collect()
+    assert all(r.reasons for r in rows)
+    assert Counter((r.topic, r.partition, r.offset, r.payload) for r in rows) == want
