@@ -8,7 +8,7 @@ group, which stays small for whole milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,3 +78,50 @@ def approx_distinct_users(sessions: DataFrame, lg_config_k: int = 14) -> DataFra
     sketch = F.hll_sketch_agg(F.col("user_id"), lg_config_k)
     return sessions.groupBy("day", "model").agg(
         request_count(), F.hll_sketch_estimate(sketch).cast("bigint").alias("users"))
+
+
+def latency_histogram(sessions: DataFrame, sign: int = 1) -> DataFrame:
+    """Sessions folded to (day, model, latency_ms) with their request count,
+    cost and error count, each multiplied by ``sign``.
+
+    Counts per distinct latency are the mergeable form of an exact
+    percentile: histograms of disjoint row sets add up, and with ``sign=-1``
+    a histogram takes rows away again.
+    """
+    weight = F.lit(sign)
+    return sessions.groupBy("day", "model", "latency_ms").agg(
+        F.sum(weight).cast("bigint").alias("requests"),
+        F.sum(weight * F.coalesce(F.col("total_cost_usd"), F.lit(0.0))).alias("total_cost_usd"),
+        F.sum(F.when(is_error(), weight).otherwise(F.lit(0))).cast("bigint").alias("errors"))
+
+
+def model_daily_from_histogram(histogram: DataFrame) -> DataFrame:
+    """Daily model rows from latency histograms (several may cover one key).
+
+    The p95 is the first latency whose running count reaches ceil(0.95 k) of
+    the k requests that have a latency, which is the discrete p95 of the
+    rows the histogram counts. A group's histogram holds one row per distinct
+    latency, so the window over it stays small however many requests the
+    group has. Groups left with no request disappear.
+    """
+    summed = histogram.groupBy("day", "model", "latency_ms").agg(
+        F.sum("requests").alias("requests"), F.sum("total_cost_usd").alias("total_cost_usd"),
+        F.sum("errors").alias("errors"))
+    group = Window.partitionBy("day", "model")
+    timed = F.when(F.col("latency_ms").isNotNull(), F.col("requests")).otherwise(F.lit(0))
+    running = F.sum(timed).over(group.orderBy(F.col("latency_ms").asc_nulls_first())
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    k = F.sum(timed).over(group)
+    rank = F.floor((k * 95 + 99) / 100)
+    with_rank = summed.select("*", running.alias("_running"), rank.alias("_rank"))
+    is_p95 = (F.col("latency_ms").isNotNull() & (F.col("_rank") > 0)
+              & (F.col("_running") >= F.col("_rank"))
+              & (F.col("_running") - F.col("requests") < F.col("_rank")))
+    rolled = with_rank.groupBy("day", "model").agg(
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.max(F.when(is_p95, F.col("latency_ms"))).cast("bigint").alias("p95_latency_ms"),
+        F.sum("total_cost_usd").alias("total_cost_usd"),
+        F.sum("errors").alias("_errors"))
+    return (rolled.where(F.col("requests") > 0)
+            .withColumn("error_rate", F.col("_errors") / F.col("requests"))
+            .select("day", "model", "requests", "p95_latency_ms", "total_cost_usd", "error_rate"))
