@@ -276,3 +276,24 @@ SELECT topic, "partition", "offset",
        strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS ts_text
 FROM telemetry_feed
 """
+
+ERROR_BREAKDOWN_SQL = f"""
+WITH {SESSIONS_CTE}
+SELECT day, model, count(*) AS requests,
+       count(*) FILTER (WHERE response_prompt_id IS NULL) AS unanswered,
+       count(*) FILTER (WHERE response_prompt_id IS NOT NULL AND http_status BETWEEN 400 AND 499)
+         AS client_errors,
+       count(*) FILTER (WHERE response_prompt_id IS NOT NULL AND http_status BETWEEN 500 AND 599)
+         AS server_errors,
+       count(*) FILTER (WHERE response_prompt_id IS NOT NULL AND http_status IS DISTINCT FROM 200
+                        AND NOT coalesce(http_status BETWEEN 400 AND 599, false)) AS other_errors
+FROM sessions GROUP BY day, model
+"""
+
+MOVED_REQUESTS_SQL = f"""
+WITH {SESSIONS_CTE}
+SELECT CAST(prompt_ts AS DATE) AS prompt_day, day, count(*) AS requests
+FROM sessions
+WHERE prompt_ts IS NOT NULL AND day IS NOT NULL AND day <> CAST(prompt_ts AS DATE)
+GROUP BY 1, 2
+"""

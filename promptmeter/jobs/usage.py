@@ -130,3 +130,13 @@ def request_cost(spark: SparkSession, root: str, price_per_1k: Decimal | str = "
     return read_response_log(spark, root).select(
         "prompt_id", "tokens_in", "tokens_out",
         cost_of(F.col("tokens_in"), F.col("tokens_out"), price_per_1k).alias("cost_usd"))
+
+
+def error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Failures per activity day and model by outcome."""
+    return usage.error_breakdown(sessions_of(spark, root))
+
+
+def moved_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests counted on another day than their prompt's."""
+    return usage.moved_requests(sessions_of(spark, root))
