@@ -46,14 +46,15 @@ def test_stream_rollup_equals_refresh(spark, data_dir, run_dir):
     responses.repartition(3).write.parquet(f"{run_dir}/r")
     streams = [spark.readStream.schema(t.schema).option("maxFilesPerTrigger", 1).parquet(path)
                for t, path in ((prompts, f"{run_dir}/p"), (responses, f"{run_dir}/r"))]
+    # Fold every two batches, so the run crosses generations.
     query = start_model_daily_stream(*streams, f"{run_dir}/tables", f"{run_dir}/ckpt",
-                                     available_now=True)
+                                     available_now=True, fold_every=2)
     query.awaitTermination()
     assert len(query.recentProgress) >= 3
     scratch = refresh_tables(spark, prompts, responses, f"{run_dir}/scratch")
     assert _metrics(read_model_daily(spark, f"{run_dir}/tables")) == _metrics(scratch)
     restart = start_model_daily_stream(*streams, f"{run_dir}/tables", f"{run_dir}/ckpt",
-                                       available_now=True)
+                                       available_now=True, fold_every=2)
     restart.awaitTermination()
     assert _metrics(read_model_daily(spark, f"{run_dir}/tables")) == _metrics(scratch)
 
@@ -80,10 +81,12 @@ def test_replaying_a_rollup_batch_changes_nothing(spark, run_dir):
     second = [("response", "a", None, None, None, "2024-01-02T00:00:05Z", 9, 1, 1, 0.3, 200),
               ("prompt", "a", "u", "t", "m", "2024-01-01T23:00:00Z", None, None, None, None, None)]
     tables = f"{run_dir}/tables"
-    apply_batch(spark.createDataFrame(first, ROW), 0, tables)
-    apply_batch(spark.createDataFrame(second, ROW), 1, tables)
+    apply_batch(spark.createDataFrame(first, ROW), 0, tables, fold_every=1)
+    apply_batch(spark.createDataFrame(second, ROW), 1, tables, fold_every=1)
     once = _metrics(read_model_daily(spark, tables))
-    apply_batch(spark.createDataFrame(second, ROW), 1, tables)
+    apply_batch(spark.createDataFrame(second, ROW), 1, tables, fold_every=1)
+    assert _metrics(read_model_daily(spark, tables)) == once
+    apply_batch(spark.createDataFrame([], ROW), 2, tables, fold_every=1)
     assert _metrics(read_model_daily(spark, tables)) == once
     prompts = spark.createDataFrame([r[1:6] for r in first + second if r[0] == "prompt"],
                                     "prompt_id string, user_id string, team string, model string, ts string")
