@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from promptmeter.jobs.ingest import LANDED_PROMPT, LANDED_REJECT, LANDED_RESPONSE
@@ -92,3 +93,22 @@ def test_merge_of_the_feed_equals_a_full_rebuild(spark, data_dir, run_dir):
     assert _metrics(merged) == _metrics(scratch)
     sessions = read_sessions(spark, tables).count()
     assert merged.agg(F.sum("requests")).collect()[0][0] == sessions
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_merging_any_split_equals_a_full_rebuild(spark, data_dir, run_dir, seed):
+    root = f"{data_dir}/odd"
+    prompts = read_prompt_log(spark, root).select("prompt_id", "user_id", "team", "model", "ts")
+    responses = read_response_log(spark, root).select(
+        "prompt_id", "ts", "latency_ms", "tokens_in", "tokens_out", "total_cost_usd", "http_status")
+    old_p, new_p = prompts.randomSplit([0.7, 0.3], seed=seed)
+    old_r, new_r = responses.randomSplit([0.6, 0.4], seed=seed + 10)
+    old_p, new_p, old_r, new_r = [df.checkpoint() for df in (old_p, new_p, old_r, new_r)]
+    tables = f"{run_dir}/tables"
+    refresh_tables(spark, old_p, old_r, tables)
+    merge_increment(spark, old_p, old_r, new_p, new_r, tables)
+    scratch = refresh_tables(spark, prompts, responses, f"{run_dir}/scratch")
+    assert _metrics(read_model_daily(spark, tables)) == _metrics(scratch)
+    rebuilt = sorted(tuple(str(v) for v in r) for r in read_sessions(spark, f"{run_dir}/scratch").collect())
+    merged = sorted(tuple(str(v) for v in r) for r in read_sessions(spark, tables).collect())
+    assert merged == rebuilt
