@@ -1,0 +1,2 @@
+"""DataFrame operators: decoding and event contracts, the sessions join,
+metrics, usage breakdowns, dashboard reports and audits."""
