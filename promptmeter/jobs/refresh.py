@@ -18,9 +18,13 @@ from promptmeter.sources.landed import read_model_daily, read_sessions, write_se
 from promptmeter.sources.tables import read_feed, read_prompt_log, read_response_log, spread
 
 
-def sessions_of(spark: SparkSession, root: str) -> DataFrame:
-    """Session rows computed on the fly from the landed tables under ``root``."""
+def sessions_of(spark: SparkSession, root: str, sessions_root: str | None = None) -> DataFrame:
+    """Session rows: read from the sessions table written under
+    ``sessions_root`` by a refresh, or computed on the fly from the landed
+    tables under ``root`` when none is given."""
     use_utc(spark)
+    if sessions_root is not None:
+        return read_sessions(spark, sessions_root)
     p, r = join_columns(read_prompt_log(spark, root), read_response_log(spark, root))
     return join_sessions(p, r)
 

@@ -125,3 +125,15 @@ def test_read_model_daily_from_table_or_snapshot(spark, data_dir, run_dir):
     from_snapshot = read_model_daily(spark, run_dir, snapshot=snapshot)
     assert dict(from_snapshot.dtypes)["day"] == "date"
     assert _metrics(from_snapshot) == _metrics(read_model_daily(spark, run_dir))
+
+
+def test_reports_read_stored_sessions(spark, data_dir, run_dir):
+    from promptmeter.jobs import usage
+    root = f"{data_dir}/sf0.001"
+    refresh_tables(spark, read_prompt_log(spark, root), read_response_log(spark, root), run_dir)
+    for job in (usage.team_daily_cost, usage.hourly_requests, usage.overall_p95_latency,
+                usage.error_breakdown):
+        stored = sorted(tuple(str(v) for v in r) for r in job(spark, root, sessions_root=run_dir)
+                        .collect())
+        fresh = sorted(tuple(str(v) for v in r) for r in job(spark, root).collect())
+        assert stored == fresh
