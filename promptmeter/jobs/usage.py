@@ -21,20 +21,20 @@ from promptmeter.runtime import use_utc
 from promptmeter.sources.tables import read_prompt_log, read_response_log
 
 
-def team_daily_cost(spark: SparkSession, root: str, sessions_root: str | None = None
-                       ) -> DataFrame:
+def team_daily_cost(spark: SparkSession, root: str,
+                    sessions_root: str | None = None) -> DataFrame:
     """Chargeback: requests, tokens and cost per activity day and team."""
     return usage.team_daily_cost(sessions_of(spark, root, sessions_root))
 
 
 def top_users_by_cost(spark: SparkSession, root: str, k: int = 10,
-                         sessions_root: str | None = None) -> DataFrame:
+                      sessions_root: str | None = None) -> DataFrame:
     """The k users with the highest total cost over all history."""
     return usage.top_users_by_cost(sessions_of(spark, root, sessions_root), k)
 
 
-def user_daily_usage(spark: SparkSession, root: str, sessions_root: str | None = None
-                        ) -> DataFrame:
+def user_daily_usage(spark: SparkSession, root: str,
+                     sessions_root: str | None = None) -> DataFrame:
     """Requests, failures and cost per user and activity day."""
     return usage.user_daily_usage(sessions_of(spark, root, sessions_root))
 
@@ -45,14 +45,14 @@ def safety_flag_rates(spark: SparkSession, root: str) -> DataFrame:
     return usage.safety_flag_rates(read_response_log(spark, root))
 
 
-def http_status_counts(spark: SparkSession, root: str, sessions_root: str | None = None
-                          ) -> DataFrame:
+def http_status_counts(spark: SparkSession, root: str,
+                       sessions_root: str | None = None) -> DataFrame:
     """Requests per day, model and outcome; unanswered is its own outcome."""
     return usage.http_status_counts(sessions_of(spark, root, sessions_root))
 
 
-def token_usage_daily(spark: SparkSession, root: str, sessions_root: str | None = None
-                         ) -> DataFrame:
+def token_usage_daily(spark: SparkSession, root: str,
+                      sessions_root: str | None = None) -> DataFrame:
     """Answered rows and token volume per day and model."""
     return usage.token_usage_daily(sessions_of(spark, root, sessions_root))
 
@@ -62,32 +62,32 @@ def repeated_prompts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return usage.repeated_prompts(read_prompt_log(spark, root), k)
 
 
-def approx_distinct_users(spark: SparkSession, root: str, sessions_root: str | None = None
-                             ) -> DataFrame:
+def approx_distinct_users(spark: SparkSession, root: str,
+                          sessions_root: str | None = None) -> DataFrame:
     """Approximate distinct users per activity day and model."""
     return metrics.approx_distinct_users(sessions_of(spark, root, sessions_root))
 
 
-def hourly_requests(spark: SparkSession, root: str, sessions_root: str | None = None
-                       ) -> DataFrame:
+def hourly_requests(spark: SparkSession, root: str,
+                    sessions_root: str | None = None) -> DataFrame:
     """Requests and errors per UTC hour of activity and model."""
     return usage.hourly_requests(sessions_of(spark, root, sessions_root))
 
 
-def overall_p95_latency(spark: SparkSession, root: str, sessions_root: str | None = None
-                           ) -> DataFrame:
+def overall_p95_latency(spark: SparkSession, root: str,
+                        sessions_root: str | None = None) -> DataFrame:
     """True p95 latency, requests and error rate per model over all history."""
     return metrics.overall_p95_latency(sessions_of(spark, root, sessions_root))
 
 
-def approx_p95_latency(spark: SparkSession, root: str, sessions_root: str | None = None
-                          ) -> DataFrame:
+def approx_p95_latency(spark: SparkSession, root: str,
+                       sessions_root: str | None = None) -> DataFrame:
     """Approximate p95 latency per activity day and model."""
     return metrics.approx_p95_latency(sessions_of(spark, root, sessions_root))
 
 
-def activity_day(spark: SparkSession, root: str, sessions_root: str | None = None
-                    ) -> DataFrame:
+def activity_day(spark: SparkSession, root: str,
+                 sessions_root: str | None = None) -> DataFrame:
     """Each session row with its parsed times and the day it counts on."""
     sessions = sessions_of(spark, root, sessions_root)
     return sessions.select("prompt_id", "prompt_ts", "response_ts", "day")
@@ -143,13 +143,13 @@ def request_cost(spark: SparkSession, root: str, price_per_1k: Decimal | str = "
         cost_of(F.col("tokens_in"), F.col("tokens_out"), price_per_1k).alias("cost_usd"))
 
 
-def error_breakdown(spark: SparkSession, root: str, sessions_root: str | None = None
-                       ) -> DataFrame:
+def error_breakdown(spark: SparkSession, root: str,
+                    sessions_root: str | None = None) -> DataFrame:
     """Failures per activity day and model by outcome."""
     return usage.error_breakdown(sessions_of(spark, root, sessions_root))
 
 
-def moved_requests(spark: SparkSession, root: str, sessions_root: str | None = None
-                      ) -> DataFrame:
+def moved_requests(spark: SparkSession, root: str,
+                   sessions_root: str | None = None) -> DataFrame:
     """Requests counted on another day than their prompt's."""
     return usage.moved_requests(sessions_of(spark, root, sessions_root))
