@@ -57,6 +57,11 @@ REJECT = T.StructType(SOURCE_COLUMNS + [
     T.StructField("payload", STR),
 ])
 
+# Landed tables: event fields, feed position, arrival partition.
+LANDED_PROMPT = T.StructType(PROMPT_EVENT.fields + SOURCE_COLUMNS + ARRIVAL_COLUMNS)
+LANDED_RESPONSE = T.StructType(RESPONSE_EVENT.fields + SOURCE_COLUMNS + ARRIVAL_COLUMNS)
+LANDED_REJECT = T.StructType(REJECT.fields + ARRIVAL_COLUMNS)
+
 SESSIONS = T.StructType([
     T.StructField("prompt_id", STR), T.StructField("user_id", STR),
     T.StructField("team", STR), T.StructField("model", STR),

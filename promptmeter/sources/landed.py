@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from promptmeter.schemas import MODEL_DAILY, SESSIONS
+from promptmeter.schemas import (
+    LANDED_PROMPT, LANDED_REJECT, LANDED_RESPONSE, MODEL_DAILY, SESSIONS)
 from promptmeter.sources.tables import type_model_daily
 
 PROMPTS = "prompts"
 RESPONSES = "responses"
 REJECTS = "rejects"
+LANDED_SCHEMAS = {PROMPTS: LANDED_PROMPT, RESPONSES: LANDED_RESPONSE, REJECTS: LANDED_REJECT}
 
 # Files larger than this are split while writing; small enough to be spill
 # friendly, large enough that readers are not dominated by per-file cost.
@@ -56,12 +58,12 @@ def read_landed(spark: SparkSession, root: str, kind: str, schema: T.StructType
                 ) -> DataFrame:
     """All rows of a landed table, with ``date`` and ``hour`` recovered from paths.
 
-    With a schema the read skips inference and keeps ``hour`` as text.
+    The table's declared schema is used unless another is given, so the read
+    skips inference and keeps ``hour`` as two-digit text.
     """
-    reader = spark.read.option("basePath", landed_path(root, kind))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(landed_path(root, kind))
+    return (spark.read.option("basePath", landed_path(root, kind))
+            .schema(schema or LANDED_SCHEMAS[kind])
+            .parquet(landed_path(root, kind)))
 
 
 def by_partition(df: DataFrame, partition_col: str = "day") -> DataFrame:
@@ -125,7 +127,7 @@ def read_model_daily(spark: SparkSession, root: str, snapshot: str | None = None
 
 
 __all__ = [
-    "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "landed_path", "model_daily_path",
+    "LANDED_SCHEMAS", "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "landed_path", "model_daily_path",
     "read_landed", "read_model_daily", "read_sessions", "replace_partitioned", "sessions_path",
     "write_landed", "write_model_daily", "write_sessions",
 ]

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from promptmeter.jobs.ingest import LANDED_PROMPT, LANDED_REJECT, LANDED_RESPONSE
+from promptmeter.schemas import LANDED_PROMPT, LANDED_REJECT, LANDED_RESPONSE
 from promptmeter.operators.contracts import classify_feed
 from promptmeter.plans.end_to_end import feed_to_gold, ingest_and_merge
 from promptmeter.plans.ingest import run_ingest
