@@ -127,7 +127,7 @@ def read_model_daily(spark: SparkSession, root: str, snapshot: str | None = None
 
 
 __all__ = [
-    "LANDED_SCHEMAS", "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "landed_path", "model_daily_path",
-    "read_landed", "read_model_daily", "read_sessions", "replace_partitioned", "sessions_path",
-    "write_landed", "write_model_daily", "write_sessions",
+    "LANDED_SCHEMAS", "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "landed_path",
+    "model_daily_path", "read_landed", "read_model_daily", "read_sessions",
+    "replace_partitioned", "sessions_path", "write_landed", "write_model_daily", "write_sessions",
 ]
