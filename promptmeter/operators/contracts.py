@@ -82,7 +82,8 @@ def _string_reason(doc: Column, field: str) -> Column:
 
 def _decode_reasons(value: Column, doc: Column) -> list[Column]:
     return [
-        F.when(~is_utf8(value), F.lit("value is not valid UTF-8")),
+        F.when(value.isNull(), F.lit("value is missing")),
+        F.when(value.isNotNull() & ~is_utf8(value), F.lit("value is not valid UTF-8")),
         F.when(is_utf8(value) & doc.isNull(),
                F.lit("value is not one JSON object without repeated keys")),
     ]
