@@ -47,6 +47,9 @@ def build_session(master: str = "local[*]", app_name: str = "promptmeter",
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Checkpoints cut lineage inside jobs; remove them once unreferenced,
+        # or a long-running stream fills the checkpoint folder.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
