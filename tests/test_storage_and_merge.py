@@ -137,3 +137,31 @@ def test_reports_read_stored_sessions(spark, data_dir, run_dir):
                         .collect())
         fresh = sorted(tuple(str(v) for v in r) for r in job(spark, root).collect())
         assert stored == fresh
+
+
+def test_compaction_leaves_the_current_hour_alone(spark, run_dir):
+    import glob
+    import time
+    from promptmeter.plans.compaction import compact_landed
+    now = dt.datetime.now(dt.timezone.utc)
+    if now.minute >= 58:
+        # Let the hour turn first, so "current" stays current for the test.
+        time.sleep((60 - now.minute) * 60 - now.second + 1)
+        now = dt.datetime.now(dt.timezone.utc)
+    past = now - dt.timedelta(days=1)
+    rows = [(f"p{i}", (past if i % 2 else now).date(), f"{(past if i % 2 else now).hour:02d}")
+            for i in range(40)]
+    schema = "prompt_id string, date date, hour string"
+    path = f"{run_dir}/bronze/prompts"
+    for chunk in range(4):
+        spark.createDataFrame(rows[chunk::4], schema).repartition(2) \
+            .write.mode("append").partitionBy("date", "hour").parquet(path)
+    current = f"{path}/date={now.date()}/hour={now.hour:02d}"
+    closed = f"{path}/date={past.date()}/hour={past.hour:02d}"
+    before_current = sorted(glob.glob(f"{current}/*.parquet"))
+    assert len(glob.glob(f"{closed}/*.parquet")) > 1
+    compact_landed(spark, path, spark.createDataFrame([], schema).schema)
+    assert sorted(glob.glob(f"{current}/*.parquet")) == before_current
+    assert len(glob.glob(f"{closed}/*.parquet")) == 1
+    back = spark.read.schema(schema).parquet(path).collect()
+    assert sorted(r.prompt_id for r in back) == sorted(r[0] for r in rows)
