@@ -16,9 +16,10 @@ writes to) into few large files, leaving rows untouched:
   partition folder whole, so a reader sees either the old or the new files
   of an hour, never a mix.
 
-This layout is for tables landed by batch ingest. Tables written by the
-streaming file sink are listed by the sink's own log and must be compacted
-by copying into a new table instead.
+This layout is for tables landed by batch ingest. A table written by the
+streaming file sink is listed by the sink's own ``_spark_metadata`` log,
+which a rewrite cannot update; compaction refuses such a table rather than
+leave its readers pointing at replaced files.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from promptmeter.runtime import shared_dir
 
@@ -39,12 +41,24 @@ def closed_partitions(closed_before: dt.datetime) -> Column:
     return (F.col("date") < F.lit(day)) | ((F.col("date") == F.lit(day)) & (F.col("hour") < hour))
 
 
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """True when a streaming file sink keeps a file log for the table."""
+    try:
+        spark.read.format("text").load(f"{path.rstrip('/')}/_spark_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
 def compact_landed(spark: SparkSession, path: str, schema: T.StructType,
                    closed_before: dt.datetime | None = None) -> DataFrame:
     """Rewrite the closed arrival partitions of the landed table at ``path``
     into few large files. ``schema`` is the table's schema including
     ``date`` and ``hour``; ``closed_before`` defaults to the start of the
     current UTC hour. Returns the rows that were rewritten (a checkpoint)."""
+    if written_by_stream(spark, path):
+        raise ValueError(f"{path} is written by a streaming file sink; its file log "
+                         "lists the files, so it cannot be compacted in place")
     if closed_before is None:
         now = dt.datetime.now(dt.timezone.utc)
         closed_before = now.replace(minute=0, second=0, microsecond=0)
