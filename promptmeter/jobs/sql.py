@@ -297,3 +297,37 @@ FROM sessions
 WHERE prompt_ts IS NOT NULL AND day IS NOT NULL AND day <> CAST(prompt_ts AS DATE)
 GROUP BY 1, 2
 """
+
+# JSON functions sit inside CASE branches: only rows that passed the
+# previous check reach them, so broken text never raises.
+_DECODED = """
+decoded AS (
+  SELECT *, coalesce(CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' END, false)
+              AS is_object
+  FROM (SELECT *, try(decode(value)) AS text FROM {source})
+)"""
+
+
+def _string_field(name: str) -> str:
+    return (f"CASE WHEN is_object THEN CASE WHEN json_type(text, '$.{name}') = 'VARCHAR' "
+            f"THEN json_extract_string(text, '$.{name}') END END")
+
+
+DECODE_EVENTS_SQL = f"""
+WITH {_DECODED.format(source="telemetry_feed")}
+SELECT topic, "partition", "offset", is_object,
+       {_string_field("event_type")} AS event_type,
+       {_string_field("prompt_id")} AS prompt_id,
+       CASE WHEN is_object THEN CAST(len(list_distinct(json_keys(text))) AS INTEGER) END AS n_keys
+FROM decoded
+"""
+
+REPLAYED_MESSAGES_SQL = f"""
+WITH repeated AS (
+  SELECT topic, "partition", "offset", count(*) AS deliveries, min(value) AS value
+  FROM telemetry_feed GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+),
+{_DECODED.format(source="repeated").strip()}
+SELECT topic, "partition", "offset", deliveries, {_string_field("prompt_id")} AS prompt_id
+FROM decoded
+"""
