@@ -46,13 +46,19 @@ class IngestStreams:
         for query in self.queries.values():
             stop_gracefully(query, poll_secs)
 
+    def rows_per_trigger(self) -> dict[str, list[tuple[int, int]]]:
+        """(batch id, rows landed) for each recent trigger, per table."""
+        report = {}
+        for kind, query in self.queries.items():
+            report[kind] = [(p.batchId, int(p.observedMetrics[f"landed_{kind}"]["rows"]))
+                            for p in query.recentProgress
+                            if f"landed_{kind}" in p.observedMetrics]
+        return report
+
     def rows_written(self) -> dict[str, int]:
         """Rows landed per table by the micro-batches of this run."""
-        written = {}
-        for kind, query in self.queries.items():
-            metrics = [p.observedMetrics.get(f"landed_{kind}") for p in query.recentProgress]
-            written[kind] = sum(int(m["rows"]) for m in metrics if m is not None)
-        return written
+        return {kind: sum(rows for _, rows in triggers)
+                for kind, triggers in self.rows_per_trigger().items()}
 
 
 def stop_gracefully(query: StreamingQuery, poll_secs: float = 0.2) -> None:
