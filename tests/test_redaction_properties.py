@@ -21,7 +21,7 @@ PIECES = st.sampled_from([
 TEXTS = st.lists(PIECES, max_size=30).map("".join)
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(TEXTS, min_size=1, max_size=20))
 def test_redaction_matches_python_and_is_idempotent(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
