@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from promptmeter.operators.contracts import (
     accepted_prompts, accepted_responses, classify_feed, rejected_events)
@@ -28,9 +29,22 @@ class IngestReport:
         return self.prompts + self.responses + self.rejects
 
 
+def _run_folder(landing_root: str, run_id: str) -> str:
+    return f"{landing_root.rstrip('/')}/_ingest_runs/run={run_id}"
+
+
+def _read_marker(spark, path: str):
+    """The single row of a marker table, or None when it was never written."""
+    try:
+        return spark.read.parquet(path).first()
+    except AnalysisException:
+        return None
+
+
 def run_ingest(feed: DataFrame, landing_root: str, prompts_topic: str = PROMPTS_TOPIC,
                landed_at: dt.datetime | None = None,
-               records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> IngestReport:
+               records_per_file: int = DEFAULT_RECORDS_PER_FILE,
+               run_id: str | None = None) -> IngestReport:
     """Decode, route, redact and validate feed records and append them to the
     landed tables under ``landing_root``; rejects go to the quarantine table.
 
@@ -39,7 +53,25 @@ def run_ingest(feed: DataFrame, landing_root: str, prompts_topic: str = PROMPTS_
     partition of ``landed_at`` (default: the start of the run), fixed once on
     the driver so a recomputed task lands its rows in the same partition.
     The decoded records are persisted for the three writes and released after.
+
+    With a ``run_id`` the run can be repeated after a failure: the landing
+    time of the first attempt is kept, and each landed table records a marker
+    once its append has committed, so a repeat skips the tables already
+    landed and lands only the rest.
     """
+    spark = feed.sparkSession
+    run = _run_folder(landing_root, run_id) if run_id is not None else None
+    if run is not None:
+        # The landing time is kept as epoch microseconds, exact in any zone.
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        started = _read_marker(spark, f"{run}/started")
+        if started is not None:
+            landed_at = epoch + dt.timedelta(microseconds=started["landed_at_us"])
+        else:
+            landed_at = landed_at or dt.datetime.now(dt.timezone.utc)
+            micros = (landed_at.astimezone(dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1)
+            spark.createDataFrame([(micros,)], "landed_at_us bigint").write \
+                .mode("overwrite").parquet(f"{run}/started")
     landed_at = landed_at or dt.datetime.now(dt.timezone.utc)
     classified = classify_feed(feed, prompts_topic, F.lit(landed_at).cast("timestamp"))
     # The unredacted prompt text is only needed by the hash audit; it is not
@@ -49,10 +81,17 @@ def run_ingest(feed: DataFrame, landing_root: str, prompts_topic: str = PROMPTS_
     try:
         for kind, select in ((PROMPTS, accepted_prompts), (RESPONSES, accepted_responses),
                              (REJECTS, rejected_events)):
+            done = _read_marker(spark, f"{run}/landed={kind}") if run is not None else None
+            if done is not None:
+                written[kind] = int(done["rows"])
+                continue
             observation = Observation(f"ingest_{kind}")
             rows = select(classified).observe(observation, F.count(F.lit(1)).alias("rows"))
             write_landed(rows, landing_root, kind, records_per_file)
             written[kind] = int(observation.get["rows"])
+            if run is not None:
+                spark.createDataFrame([(written[kind],)], "rows bigint").write \
+                    .mode("overwrite").parquet(f"{run}/landed={kind}")
     finally:
         classified.unpersist()
     return IngestReport(written[PROMPTS], written[RESPONSES], written[REJECTS])

@@ -165,3 +165,28 @@ def test_compaction_leaves_the_current_hour_alone(spark, run_dir):
     assert len(glob.glob(f"{closed}/*.parquet")) == 1
     back = spark.read.schema(schema).parquet(path).collect()
     assert sorted(r.prompt_id for r in back) == sorted(r[0] for r in rows)
+
+
+def test_a_repeated_ingest_run_lands_each_table_once(spark, data_dir, run_dir, monkeypatch):
+    import promptmeter.plans.ingest as ingest_plan
+    feed = read_feed(spark, f"{data_dir}/sf0.001")
+    once = run_ingest(feed, f"{run_dir}/single")
+    real_write = ingest_plan.write_landed
+
+    def failing_write(df, root, kind, records_per_file):
+        if kind == RESPONSES:
+            raise RuntimeError("simulated failure after the prompts landed")
+        real_write(df, root, kind, records_per_file)
+
+    monkeypatch.setattr(ingest_plan, "write_landed", failing_write)
+    with pytest.raises(RuntimeError):
+        run_ingest(feed, f"{run_dir}/repeated", run_id="r1")
+    monkeypatch.setattr(ingest_plan, "write_landed", real_write)
+    again = run_ingest(feed, f"{run_dir}/repeated", run_id="r1")
+    third = run_ingest(feed, f"{run_dir}/repeated", run_id="r1")
+    assert again == once == third
+    for kind in (PROMPTS, RESPONSES, REJECTS):
+        assert read_landed(spark, f"{run_dir}/repeated", kind).count() == \
+            read_landed(spark, f"{run_dir}/single", kind).count()
+    hours = read_landed(spark, f"{run_dir}/repeated", PROMPTS).select("date", "hour").distinct()
+    assert hours.count() == 1
