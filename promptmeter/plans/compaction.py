@@ -19,7 +19,9 @@ writes to) into few large files, leaving rows untouched:
 This layout is for tables landed by batch ingest. A table written by the
 streaming file sink is listed by the sink's own ``_spark_metadata`` log,
 which a rewrite cannot update; compaction refuses such a table rather than
-leave its readers pointing at replaced files.
+leave its readers pointing at replaced files. Such a table is compacted by
+copying its closed hours into a second table (:func:`compact_stream_table`)
+and read through both (:func:`read_compacted`).
 """
 
 from __future__ import annotations
@@ -41,15 +43,20 @@ def closed_partitions(closed_before: dt.datetime) -> Column:
     return (F.col("date") < F.lit(day)) | ((F.col("date") == F.lit(day)) & (F.col("hour") < hour))
 
 
-def written_by_stream(spark: SparkSession, path: str) -> bool:
-    """True when a streaming file sink keeps a file log for the table."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (a read of it resolves)."""
     try:
-        spark.read.format("text").load(f"{path.rstrip('/')}/_spark_metadata")
+        spark.read.format("text").load(path)
     except AnalysisException:
         return False
     return True
 
 
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """True when a streaming file sink keeps a file log for the table."""
+    return _exists(spark, f"{path.rstrip('/')}/_spark_metadata")
+
+
 def compact_landed(spark: SparkSession, path: str, schema: T.StructType,
                    closed_before: dt.datetime | None = None) -> DataFrame:
     """Rewrite the closed arrival partitions of the landed table at ``path``
@@ -58,7 +65,7 @@ def compact_landed(spark: SparkSession, path: str, schema: T.StructType,
     current UTC hour. Returns the rows that were rewritten (a checkpoint)."""
     if written_by_stream(spark, path):
         raise ValueError(f"{path} is written by a streaming file sink; its file log "
-                         "lists the files, so it cannot be compacted in place")
+                         "lists the files, so copy it with compact_stream_table instead")
     if closed_before is None:
         now = dt.datetime.now(dt.timezone.utc)
         closed_before = now.replace(minute=0, second=0, microsecond=0)
@@ -76,3 +83,45 @@ def compact_landed(spark: SparkSession, path: str, schema: T.StructType,
 def partition_counts(df: DataFrame) -> DataFrame:
     """Rows per arrival partition, to compare a table before and after."""
     return df.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _hours(df: DataFrame) -> DataFrame:
+    return df.select("date", "hour").distinct()
+
+
+def read_compacted(spark: SparkSession, source: str, compacted: str, schema: T.StructType
+                   ) -> DataFrame:
+    """A stream-written landed table seen through its compacted copy: hours
+    present in ``compacted`` are read from there, every other hour from
+    ``source`` (through the sink's log). Each hour comes from exactly one
+    side, so readers see the same rows before, during and after compaction.
+    The set of compacted hours is one row per hour, small at any volume."""
+    stream_rows = spark.read.schema(schema).parquet(source)
+    if not _exists(spark, compacted):
+        return stream_rows
+    copied = spark.read.schema(schema).option("basePath", compacted).parquet(compacted)
+    return copied.unionByName(stream_rows.join(_hours(copied), ["date", "hour"], "left_anti"))
+
+
+def compact_stream_table(spark: SparkSession, source: str, compacted: str,
+                         schema: T.StructType, closed_before: dt.datetime | None = None
+                         ) -> DataFrame:
+    """Copy the closed arrival hours of a table written by the streaming file
+    sink at ``source`` into few large files under ``compacted``, leaving the
+    sink's files and log untouched. Hours already copied are skipped, and a
+    repeated copy of an hour replaces it whole, so the job can be rerun.
+    Read the result with :func:`read_compacted`. Returns the rows copied."""
+    if closed_before is None:
+        now = dt.datetime.now(dt.timezone.utc)
+        closed_before = now.replace(minute=0, second=0, microsecond=0)
+    closed = spark.read.schema(schema).parquet(source).where(closed_partitions(closed_before))
+    if _exists(spark, compacted):
+        done = _hours(spark.read.schema(schema).option("basePath", compacted).parquet(compacted))
+        closed = closed.join(done, ["date", "hour"], "left_anti")
+    shared_dir(spark)
+    staged = closed.hint("rebalance", "date", "hour").checkpoint(eager=True)
+    (staged.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "hour")
+     .parquet(compacted))
+    return staged
