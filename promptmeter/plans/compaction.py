@@ -31,9 +31,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from promptmeter.runtime import shared_dir
+from promptmeter.sources.landed import path_exists
 
 
 def closed_partitions(closed_before: dt.datetime) -> Column:
@@ -43,18 +43,9 @@ def closed_partitions(closed_before: dt.datetime) -> Column:
     return (F.col("date") < F.lit(day)) | ((F.col("date") == F.lit(day)) & (F.col("hour") < hour))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists (a read of it resolves)."""
-    try:
-        spark.read.format("text").load(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def written_by_stream(spark: SparkSession, path: str) -> bool:
     """True when a streaming file sink keeps a file log for the table."""
-    return _exists(spark, f"{path.rstrip('/')}/_spark_metadata")
+    return path_exists(spark, f"{path.rstrip('/')}/_spark_metadata")
 
 
 def compact_landed(spark: SparkSession, path: str, schema: T.StructType,
@@ -97,7 +88,7 @@ def read_compacted(spark: SparkSession, source: str, compacted: str, schema: T.S
     side, so readers see the same rows before, during and after compaction.
     The set of compacted hours is one row per hour, small at any volume."""
     stream_rows = spark.read.schema(schema).parquet(source)
-    if not _exists(spark, compacted):
+    if not path_exists(spark, compacted):
         return stream_rows
     copied = spark.read.schema(schema).option("basePath", compacted).parquet(compacted)
     return copied.unionByName(stream_rows.join(_hours(copied), ["date", "hour"], "left_anti"))
@@ -115,7 +106,7 @@ def compact_stream_table(spark: SparkSession, source: str, compacted: str,
         now = dt.datetime.now(dt.timezone.utc)
         closed_before = now.replace(minute=0, second=0, microsecond=0)
     closed = spark.read.schema(schema).parquet(source).where(closed_partitions(closed_before))
-    if _exists(spark, compacted):
+    if path_exists(spark, compacted):
         done = _hours(spark.read.schema(schema).option("basePath", compacted).parquet(compacted))
         closed = closed.join(done, ["date", "hour"], "left_anti")
     shared_dir(spark)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from promptmeter.schemas import (
     LANDED_PROMPT, LANDED_REJECT, LANDED_RESPONSE, MODEL_DAILY, SESSIONS)
@@ -26,6 +27,15 @@ LANDED_SCHEMAS = {PROMPTS: LANDED_PROMPT, RESPONSES: LANDED_RESPONSE, REJECTS: L
 DEFAULT_RECORDS_PER_FILE = 5_000_000
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (a read of it resolves)."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def landed_path(root: str, kind: str) -> str:
     """Folder of the landed table ``kind`` (prompts, responses or rejects)."""
     return f"{root.rstrip('/')}/bronze/{kind}"
@@ -128,6 +138,7 @@ def read_model_daily(spark: SparkSession, root: str, snapshot: str | None = None
 
 __all__ = [
     "LANDED_SCHEMAS", "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "landed_path",
+    "path_exists",
     "model_daily_path", "read_landed", "read_model_daily", "read_sessions",
     "replace_partitioned", "sessions_path", "write_landed", "write_model_daily", "write_sessions",
 ]

@@ -162,3 +162,11 @@ def test_stream_tables_compact_into_a_copy(spark, data_dir, run_dir):
     assert hours and all(len(glob.glob(f"{h}/*.parquet")) == 1 for h in hours)
     assert compact_stream_table(spark, table, copy, LANDED_PROMPT, later).count() == 0
     assert rows(read_compacted(spark, table, copy, LANDED_PROMPT)) == before
+
+
+def test_an_empty_feed_folder_lands_nothing(spark, run_dir):
+    import os
+    os.makedirs(f"{run_dir}/feed")
+    written = ingest_feed_folder(spark, f"{run_dir}/feed", f"{run_dir}/landing", f"{run_dir}/ckpt")
+    assert sum(written.values()) == 0
+    assert landed_positions(spark, f"{run_dir}/landing").count() == 0
