@@ -132,8 +132,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return {r.at: r.w for r in rows.repartition(1).mapInArrow(fit, "at int, w double").collect()}
 
 
-def score(docs: DataFrame, model: dict[int, float], text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the likelihood from 0 to 1 that a text is toxic.
+def score(docs: DataFrame, model: dict[int, float], text_col: str = "text",
+          score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col``, the likelihood from 0 to 1 that a text is toxic.
 
     A null or empty text gets the score of a text without any known feature.
     """
@@ -150,7 +151,7 @@ def score(docs: DataFrame, model: dict[int, float], text_col: str = "text") -> D
                 sums.append(weights[np.unique(at[weights[at] != 0])].sum() + weights[-1])
             yield pd.Series(sigmoid(np.array(sums, float)))
 
-    return docs.withColumn("score", F.pandas_udf("double")(run)(F.col(text_col).cast("string")))
+    return docs.withColumn(score_col, F.pandas_udf("double")(run)(F.col(text_col).cast("string")))
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
