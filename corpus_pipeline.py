@@ -1,7 +1,73 @@
-"""Prepare a text corpus for training, stage by stage."""
+"""Prepare documents for training: drop toxic texts, near copies and leaked
+benchmark passages, redact personal data, and encode what is left.
 
-STAGES = []
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables
+``labels`` and ``benchmark``, and returns the documents it keeps. :func:`run`
+writes the result of each stage as Parquet and reads it again for the next, so
+a stage never repeats the work of an earlier one.
+"""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from promptmeter.llm import bpe, decontamination, pii, simhash, toxicity
+from promptmeter.llm.common import read_table
+from promptmeter.runtime import new_run_dir
+from promptmeter.sources.tables import spread
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity model, fitted on the labelled ones, accepts."""
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
+    scored = toxicity.score(spread(docs), model, score_col="_toxicity")
+    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near copies.
+
+    Rows that repeat an id are one document; rows without an id all stay.
+    """
+    groups = simhash.near_duplicates(docs)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    return docs.where(F.col("doc_id").isNotNull()).join(first, "doc_id", "left_semi").dropDuplicates(
+        ["doc_id"]).select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that share no passage with a benchmark item."""
+    leaks = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(
+        *docs.columns)
+
+
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data replaced by its kind."""
+    redacted = pii.redact_personal_data(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents with ``token_ids``, packed as 32-bit integers, for their texts."""
+    definition = bpe.read_definition(spark, bpe.default_tokenizer())
+    tokens = bpe.encode(spread(docs), definition)
+    return tokens.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("personal data", redact),
+    ("byte-pair encoding", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents``."""
+    docs, out = read_table(spark, sf_dir, "documents"), new_run_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        path = f"{out}/{number}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
