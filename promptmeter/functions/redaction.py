@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 # An email: one or more ASCII letters, digits or ._%+-, then @, then one or
 # more ASCII letters, digits, dots or hyphens, then a dot and two or more ASCII
 # letters. Character classes are spelt out, so non-ASCII letters never match.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# A match can only begin where a run of such characters begins, or where the
+# last match ended; a long unbroken token is then read once, not once for every
+# character in it.
+EMAIL_PATTERN = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 # Five or more Unicode decimal digits (any script), even inside a word.
 LONG_NUMBER_PATTERN = r"\p{Nd}{5,}"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date and time with an optional fraction of up to six digits and an
 # offset of Z or +hh:mm / -hh:mm. Text of any other shape parses to null.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -68,8 +68,14 @@ def arrival_hour(at=None) -> Column:
 def format_event_time(ts) -> Column:
     """Timestamp to ``yyyy-MM-ddTHH:mm:ss.ffffff+00:00`` in UTC.
 
-    All six fraction digits are always written. The instant is first turned
-    into UTC wall-clock time, so the text does not depend on the session zone.
+    All six fraction digits are always written. The parts come from epoch
+    microseconds, so the text does not depend on the session zone or on its
+    clock changes.
     """
-    wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    micros = F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_HOUR))
+    part = lambda unit, size, digits: F.lpad(
+        F.pmod(F.floor(micros / F.lit(unit)), F.lit(size)).cast("string"), digits, "0")
+    return F.concat(
+        F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"), utc_hour_of_day(ts), F.lit(":"),
+        part(60_000_000, 60, 2), F.lit(":"), part(1_000_000, 60, 2), F.lit("."),
+        part(1, 1_000_000, 6), F.lit("+00:00"))

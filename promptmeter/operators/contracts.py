@@ -37,7 +37,7 @@ REJECT = "reject"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _INTEGRAL_DECIMAL = r"^DECIMAL\(\d+,0\)$"
 _NUMBER_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Internal working columns, dropped before anything is returned.
 _DOC, _FIELDS = "_doc", "_fields"

@@ -138,3 +138,25 @@ def test_object_store_settings():
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+
+
+def test_line_breaks_small_prices_and_clock_changes(spark):
+    from promptmeter.functions import format_event_time, parse_event_time, request_cost
+
+    row = spark.sql("SELECT '2024-01-01T01:30:00Z\n' AS t, 1 AS i, 2 AS o, "
+                    "timestamp_seconds(1762063200) AS early, timestamp_seconds(1762066800) AS late")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = row.select(parse_event_time("t"), request_cost("i", "o", 0.0015),
+                         format_event_time("early"), format_event_time("late")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == (None, 0.0, "2025-11-02T06:00:00.000000+00:00", "2025-11-02T07:00:00.000000+00:00")
+
+
+def test_long_tokens_are_redacted_in_linear_time(spark):
+    from promptmeter.functions import redact_emails
+
+    text = "a" * 1_000_000
+    assert spark.createDataFrame([(text,)], "t string").select(redact_emails("t")).first()[0] == text
