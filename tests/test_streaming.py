@@ -170,3 +170,15 @@ def test_an_empty_feed_folder_lands_nothing(spark, run_dir):
     written = ingest_feed_folder(spark, f"{run_dir}/feed", f"{run_dir}/landing", f"{run_dir}/ckpt")
     assert sum(written.values()) == 0
     assert landed_positions(spark, f"{run_dir}/landing").count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, run_dir):
+    from promptmeter.jobs.refresh import refresh_model_daily
+    from promptmeter.jobs.streaming import ingest_stream, streaming_model_daily
+
+    for name in ("telemetry_feed", "prompt_log", "response_log"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(
+            f"{run_dir}/{name}.parquet")
+    feed = spark.read.parquet(f"{run_dir}/telemetry_feed.parquet")
+    assert ingest_stream(spark, run_dir).count() == feed.count() > 0
+    assert streaming_model_daily(spark, run_dir).count() == refresh_model_daily(spark, run_dir).count() > 0
