@@ -183,3 +183,16 @@ def test_decode_matches_plain_python(spark, data_dir):
             want[(r.offset, r.topic, True, string("event_type"), string("prompt_id"),
                   len(set(keys)))] += 1
     assert got == want
+
+
+def test_only_one_json_object_is_a_message(spark):
+    from promptmeter.operators.decode import decode_events, parse_once
+
+    # Made-up messages, only for this test.
+    values = ['{"a": 1}', ' {"a": {"b": "}{"}}\n', '{"a": 1}{"b": 2}', '{"a": 1} rest}', '{"a": 1}}',
+              '{"a": 1}, {"b": 2}', '[{"a": 1}]']
+    feed = spark.createDataFrame([("t", 0, i, v.encode()) for i, v in enumerate(values)],
+                                 "topic string, partition int, offset long, value binary")
+    want = [True, True] + [False] * 5
+    assert [r.is_object for r in decode_events(feed).orderBy("offset").collect()] == want
+    assert [r._doc is not None for r in parse_once(feed).orderBy("offset").collect()] == want
