@@ -79,3 +79,11 @@ def test_latest_rows_and_stale_pairs(spark):
         (dt.date(2026, 2, 3), "gpt.x-1", 2, True)]
     assert [r.model for r in reports.list_models(_gold(spark)).collect()] == [
         "Model ", "ft:gpt.x-1:team", "gpt.x-1"]
+
+
+def test_equal_totals_tie_whatever_their_parts(spark):
+    from promptmeter.operators.usage import top_users_by_cost
+
+    rows = [("b", 0.1, 1), ("b", 0.2, 1), ("b", 0.3, 1), ("a", 0.6, 1)]
+    sessions = spark.createDataFrame(rows, "user_id string, total_cost_usd double, prompt_id int")
+    assert [r.user_id for r in top_users_by_cost(sessions).orderBy("rank").collect()] == ["a", "b"]
