@@ -194,23 +194,6 @@ def rejected_events(classified: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "reasons", "payload", "date", "hour")
 
 
-def route_events(feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Split feed records by topic: (prompt topic, every other topic)."""
-    on_prompts = F.col("topic") == F.lit(prompts_topic)
-    return feed.where(on_prompts), feed.where(~on_prompts)
-
-
-def validate_prompts(feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC) -> DataFrame:
-    """Accepted prompt events of the feed, redacted, with their contract columns."""
-    return accepted_prompts(classify_feed(feed, prompts_topic)).select(*PROMPT_COLUMNS)
-
-
-def validate_responses(feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC) -> DataFrame:
-    """Accepted response events of the feed with their contract columns."""
-    return accepted_responses(classify_feed(feed, prompts_topic)).select(*RESPONSE_COLUMNS)
-
-
 def ingest_counts(classified: DataFrame) -> DataFrame:
     """Per topic: records received, accepted and rejected."""
     return classified.groupBy("topic").agg(
@@ -223,5 +206,5 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
 __all__ = [
     "PROMPT", "PROMPT_COLUMNS", "REJECT", "RESPONSE", "RESPONSE_COLUMNS", "accepted_prompts",
     "accepted_responses", "classify_feed", "ingest_counts", "prompt_reasons", "rejected_events",
-    "response_reasons", "route_events", "validate_prompts", "validate_responses", "value_text",
+    "response_reasons", "value_text",
 ]

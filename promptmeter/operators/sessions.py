@@ -6,16 +6,15 @@ Nothing is deduplicated, so m prompt rows and n response rows with one id
 give m x n sessions, and responses without a prompt drop out.
 
 Both sides grow with traffic, so the join is a shuffle (sort-merge) join on
-``prompt_id``; no broadcast is forced. With AQE on, Spark still broadcasts a
-side that turns out small at run time and splits a skewed ``prompt_id``
-partition of the prompt side. A left outer join cannot have its right side
-split, so ids answered by very many response rows (``hot_key_rows`` or
-more) are salted: their responses are spread over random buckets of about
-``hot_key_rows`` rows each (at most ``max_salt_buckets`` per id), their
-prompt rows are copied into every bucket of their id, and the join key
-becomes (``prompt_id``, bucket). A hot id always has responses, so a copy
-that finds nothing in its bucket is dropped; the result is exactly the
-plain left join, whatever the number of buckets.
+``prompt_id``, and each side is shuffled once. With AQE on, Spark still
+broadcasts a side that turns out small at run time and splits a skewed
+``prompt_id`` partition of the prompt side. A left outer join cannot have its
+right side split, so ids answered by very many response rows (``hot_key_rows``
+or more) are salted: their responses are spread over random buckets of about
+``hot_key_rows`` rows each, their prompt rows are copied into every bucket of
+their id, and the join key becomes (``prompt_id``, bucket). A hot id always has
+responses, so a copy that finds nothing in its bucket is dropped; the result is
+exactly the plain left join, whatever the number of buckets.
 """
 
 from __future__ import annotations
@@ -32,7 +31,8 @@ RESPONSE_METRICS = ["latency_ms", "tokens_in", "tokens_out", "total_cost_usd", "
 # An id answered by this many response rows is split over several tasks,
 # in buckets of about this many rows.
 HOT_KEY_ROWS = 10_000
-MAX_SALT_BUCKETS = 4_096
+# Hot ids up to this size are broadcast; a larger set is joined by a shuffle.
+BROADCAST_BYTES = 8 << 20
 
 
 def prompt_side(prompts: DataFrame) -> DataFrame:
@@ -49,23 +49,28 @@ def response_side(responses: DataFrame) -> DataFrame:
         *[F.col(c) for c in RESPONSE_METRICS])
 
 
-def hot_ids(responses: DataFrame, hot_key_rows: int = HOT_KEY_ROWS,
-            max_salt_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+def hot_ids(responses: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
     """Ids answered by at least ``hot_key_rows`` response rows, with the
-    number of buckets their rows are spread over.
+    number of buckets their rows are spread over; None when there are none.
 
-    A partial aggregation on one narrow column; the result is joined, never
-    collected, so Spark broadcasts it only when it proves small.
+    The set is stored once in the shared checkpoint folder. Its size is
+    measured there, and a small set is marked for broadcast, so looking ids up
+    in it shuffles neither side of the sessions join.
     """
-    buckets = F.least(F.ceil(F.col("rows") / F.lit(hot_key_rows)), F.lit(max_salt_buckets))
-    return (responses.groupBy("prompt_id").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") >= hot_key_rows)
-            .select("prompt_id", buckets.cast("int").alias("_buckets")))
+    shared_dir(responses.sparkSession)
+    hot = (responses.where(F.col("prompt_id").isNotNull())
+           .groupBy("prompt_id").agg(F.count(F.lit(1)).alias("rows"))
+           .where(F.col("rows") >= hot_key_rows)
+           .select("prompt_id", F.ceil(F.col("rows") / hot_key_rows).cast("int").alias("_buckets"))
+           .checkpoint())
+    size = hot.agg(F.sum(F.octet_length("prompt_id") + 16)).first()[0]
+    if size is None:
+        return None
+    return F.broadcast(hot) if size <= BROADCAST_BYTES else hot
 
 
 def join_sessions(prompts: DataFrame, responses: DataFrame,
-                  hot_key_rows: int | None = HOT_KEY_ROWS,
-                  max_salt_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+                  hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Left outer equi-join of prompts to responses on exact ``prompt_id``.
 
     Id, user, team and model come from the prompt; latency, tokens, cost and
@@ -74,18 +79,17 @@ def join_sessions(prompts: DataFrame, responses: DataFrame,
     turns the salting of hot ids off.
     """
     p, r = prompt_side(prompts), response_side(responses)
-    if hot_key_rows is None:
+    hot = None if hot_key_rows is None else hot_ids(responses, hot_key_rows)
+    if hot is None:
         joined = p.join(r, "prompt_id", "left")
     else:
-        # Both sides are matched against the hot ids; storing the small set
-        # once (in the shared checkpoint folder) scans responses for it once.
-        shared_dir(responses.sparkSession)
-        hot = hot_ids(responses, hot_key_rows, max_salt_buckets).checkpoint(eager=True)
         is_hot = F.col("_buckets").isNotNull()
-        bucket = F.floor(F.rand(17) * F.col("_buckets")).cast("int")
-        r = (r.join(hot, "prompt_id", "left")
-             .select(*r.columns, F.when(is_hot, bucket).otherwise(F.lit(0)).alias("_salt"),
-                     F.lit(True).alias("_answered")))
+        # Drawn on the rows as they are read, before any shuffle, so a retried
+        # task draws the same numbers again.
+        drawn = r.withColumn("_draw", F.rand(17)).join(hot, "prompt_id", "left")
+        bucket = F.floor(F.col("_draw") * F.col("_buckets")).cast("int")
+        r = drawn.select(*r.columns, F.when(is_hot, bucket).otherwise(F.lit(0)).alias("_salt"),
+                         F.lit(True).alias("_answered"))
         every_bucket = F.sequence(F.lit(0), F.col("_buckets") - 1)
         p = (p.join(hot, "prompt_id", "left")
              .select(*p.columns, is_hot.alias("_hot"),

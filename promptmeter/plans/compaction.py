@@ -1,39 +1,31 @@
 """Compaction of a landed table: many small files to few large ones.
 
-Ingest writes small files often (one per flush and task). Compaction
-rewrites each closed arrival partition (an hour that ingest no longer
-writes to) into few large files, leaving rows untouched:
-
-* only partitions strictly before ``closed_before`` are read and rewritten,
-  so an ingest appending to the current hour is never touched;
-* rows are spread by a ``rebalance`` on (date, hour): AQE sizes the output
-  partitions to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, merging
-  small hours into one task and splitting a very large hour over several,
-  so no task has to write an unbounded partition;
-* the rows are checkpointed before the table is rewritten, because the job
-  reads the partitions it replaces;
-* the rewrite is a dynamic partition overwrite, which swaps each rewritten
-  partition folder whole, so a reader sees either the old or the new files
-  of an hour, never a mix.
-
-This layout is for tables landed by batch ingest. A table written by the
-streaming file sink is listed by the sink's own ``_spark_metadata`` log,
-which a rewrite cannot update; compaction refuses such a table rather than
-leave its readers pointing at replaced files. Such a table is compacted by
-copying its closed hours into a second table (:func:`compact_stream_table`)
-and read through both (:func:`read_compacted`).
+Ingest writes small files often. Compaction copies the rows of closed arrival
+hours into few large files beside the table, and then records which of the
+table's files the copy stands for. The table itself is never touched:
+
+* readers (:func:`read_compacted`) take the finished copies and every file of
+  the table that no copy stands for. They see each row once before, during and
+  after a compaction, also when ingest appends to an old hour meanwhile;
+* a copy counts from the moment its one-row mark is written, after its rows
+  and file names, so a run that fails leaves nothing that readers see;
+* tables landed by batch ingest and tables written by a streaming file sink
+  are treated alike, as the sink's own file log stays valid.
+
+Run one compaction of a table at a time; two at once could copy the same files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptmeter.runtime import shared_dir
-from promptmeter.sources.landed import path_exists
+from promptmeter.sources.landed import by_partition, path_exists
 
 
 def closed_partitions(closed_before: dt.datetime) -> Column:
@@ -43,76 +35,73 @@ def closed_partitions(closed_before: dt.datetime) -> Column:
     return (F.col("date") < F.lit(day)) | ((F.col("date") == F.lit(day)) & (F.col("hour") < hour))
 
 
-def written_by_stream(spark: SparkSession, path: str) -> bool:
-    """True when a streaming file sink keeps a file log for the table."""
-    return path_exists(spark, f"{path.rstrip('/')}/_spark_metadata")
-
-
-def compact_landed(spark: SparkSession, path: str, schema: T.StructType,
-                   closed_before: dt.datetime | None = None) -> DataFrame:
-    """Rewrite the closed arrival partitions of the landed table at ``path``
-    into few large files. ``schema`` is the table's schema including
-    ``date`` and ``hour``; ``closed_before`` defaults to the start of the
-    current UTC hour. Returns the rows that were rewritten (a checkpoint)."""
-    if written_by_stream(spark, path):
-        raise ValueError(f"{path} is written by a streaming file sink; its file log "
-                         "lists the files, so copy it with compact_stream_table instead")
-    if closed_before is None:
-        now = dt.datetime.now(dt.timezone.utc)
-        closed_before = now.replace(minute=0, second=0, microsecond=0)
-    table = spark.read.schema(schema).option("basePath", path).parquet(path)
-    closed = table.where(closed_partitions(closed_before))
-    shared_dir(spark)
-    staged = closed.hint("rebalance", "date", "hour").checkpoint(eager=True)
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "hour")
-     .parquet(path))
-    return staged
-
-
 def partition_counts(df: DataFrame) -> DataFrame:
     """Rows per arrival partition, to compare a table before and after."""
     return df.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _hours(df: DataFrame) -> DataFrame:
-    return df.select("date", "hour").distinct()
+def _finished_runs(spark: SparkSession, compacted: str) -> list[str]:
+    """Names of the finished compactions, one for each run of the job."""
+    marks = f"{compacted}/done"
+    if not path_exists(spark, marks):
+        return []
+    return [r["run"] for r in spark.read.schema("run string").parquet(marks).collect()]
 
 
-def read_compacted(spark: SparkSession, source: str, compacted: str, schema: T.StructType
-                   ) -> DataFrame:
-    """A stream-written landed table seen through its compacted copy: hours
-    present in ``compacted`` are read from there, every other hour from
-    ``source`` (through the sink's log). Each hour comes from exactly one
-    side, so readers see the same rows before, during and after compaction.
-    The set of compacted hours is one row per hour, small at any volume."""
-    stream_rows = spark.read.schema(schema).parquet(source)
-    if not path_exists(spark, compacted):
-        return stream_rows
-    copied = spark.read.schema(schema).option("basePath", compacted).parquet(compacted)
-    return copied.unionByName(stream_rows.join(_hours(copied), ["date", "hour"], "left_anti"))
-
-
-def compact_stream_table(spark: SparkSession, source: str, compacted: str,
-                         schema: T.StructType, closed_before: dt.datetime | None = None
-                         ) -> DataFrame:
-    """Copy the closed arrival hours of a table written by the streaming file
-    sink at ``source`` into few large files under ``compacted``, leaving the
-    sink's files and log untouched. Hours already copied are skipped, and a
-    repeated copy of an hour replaces it whole, so the job can be rerun.
-    Read the result with :func:`read_compacted`. Returns the rows copied."""
+def _not_copied(spark: SparkSession, path: str, compacted: str, schema: T.StructType,
+                runs: list[str]) -> DataFrame:
+    """Rows in those files of the table that none of ``runs`` stands for.
+
+    Only file names reach the driver, whose file listing holds them anyway;
+    copied files are not opened. A name is known by its date, hour and file part.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    if not runs:
+        return table
+    names = spark.read.schema("file string").parquet(*[f"{compacted}/replaced/{r}" for r in runs])
+    copied = {r["file"] for r in names.collect()}
+    files = [f for f in map(unquote, table.inputFiles())
+             if "/".join(f.split("/")[-3:]) not in copied]
+    if not files:
+        return table.where(F.lit(False))
+    return spark.read.schema(schema).option("basePath", path).parquet(*files)
+
+
+def compact_landed(spark: SparkSession, path: str, compacted: str, schema: T.StructType,
+                   closed_before: dt.datetime | None = None) -> DataFrame:
+    """Copy the closed arrival hours of the landed table at ``path`` into few
+    large files under ``compacted``, leaving out files copied before.
+
+    ``schema`` is the table's schema including ``date`` and ``hour``;
+    ``closed_before`` defaults to the start of the current UTC hour. Returns
+    the rows copied by this run; read the table with :func:`read_compacted`.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
     if closed_before is None:
-        now = dt.datetime.now(dt.timezone.utc)
         closed_before = now.replace(minute=0, second=0, microsecond=0)
-    closed = spark.read.schema(schema).parquet(source).where(closed_partitions(closed_before))
-    if path_exists(spark, compacted):
-        done = _hours(spark.read.schema(schema).option("basePath", compacted).parquet(compacted))
-        closed = closed.join(done, ["date", "hour"], "left_anti")
-    shared_dir(spark)
-    staged = closed.hint("rebalance", "date", "hour").checkpoint(eager=True)
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "hour")
-     .parquet(compacted))
-    return staged
+    runs = _finished_runs(spark, compacted)
+    # Both writes use this one listing, so the names recorded are the files copied.
+    closed = _not_copied(spark, path, compacted, schema, runs).where(
+        closed_partitions(closed_before))
+    run = f"run={now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    (closed.select(F.substring_index("_metadata.file_path", "/", -3).alias("file")).distinct()
+     .write.parquet(f"{compacted}/replaced/{run}"))
+    (by_partition(closed, "date", "hour").write.partitionBy("date", "hour")
+     .parquet(f"{compacted}/rows/{run}"))
+    (spark.createDataFrame([(run,)], "run string").coalesce(1)
+     .write.mode("append").parquet(f"{compacted}/done"))
+    return spark.read.schema(schema).parquet(f"{compacted}/rows/{run}")
+
+
+def read_compacted(spark: SparkSession, path: str, compacted: str, schema: T.StructType
+                   ) -> DataFrame:
+    """The landed table at ``path`` seen through its compacted copies."""
+    # Marks are read before the table is listed: a copy finished in between is
+    # left out, and its files are read from the table.
+    runs = _finished_runs(spark, compacted)
+    rest = _not_copied(spark, path, compacted, schema, runs).select(*schema.names)
+    if not runs:
+        return rest
+    copies = (spark.read.schema(schema).option("basePath", f"{compacted}/rows")
+              .parquet(*[f"{compacted}/rows/{r}" for r in runs]))
+    return copies.select(*schema.names).unionByName(rest)

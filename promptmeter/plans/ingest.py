@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,6 +16,17 @@ from promptmeter.sources.landed import (
     DEFAULT_RECORDS_PER_FILE, PROMPTS, REJECTS, RESPONSES, write_landed)
 
 
+SINKS = ((PROMPTS, accepted_prompts), (RESPONSES, accepted_responses), (REJECTS, rejected_events))
+
+
+def records_for(kind: str, feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC) -> DataFrame:
+    """The feed records that can land in the table ``kind``, picked by topic
+    before any parsing: only rejects can come from every topic."""
+    on_prompt_topic = F.col("topic").eqNullSafe(prompts_topic)
+    return feed if kind == REJECTS else feed.where(
+        on_prompt_topic if kind == PROMPTS else ~on_prompt_topic)
+
+
 @dataclass(frozen=True)
 class IngestReport:
     """Rows written by one ingest run, per landed table."""
@@ -52,7 +62,9 @@ def run_ingest(feed: DataFrame, landing_root: str, prompts_topic: str = PROMPTS_
     no record can fail the job. All rows of a run land in the arrival
     partition of ``landed_at`` (default: the start of the run), fixed once on
     the driver so a recomputed task lands its rows in the same partition.
-    The decoded records are persisted for the three writes and released after.
+    Each table reads the feed anew and parses only the records it can hold, so
+    ``feed`` must be a fixed set of records: stored files, or a Kafka range
+    with explicit ends.
 
     With a ``run_id`` the run can be repeated after a failure: the landing
     time of the first attempt is kept, and each landed table records a marker
@@ -73,25 +85,19 @@ def run_ingest(feed: DataFrame, landing_root: str, prompts_topic: str = PROMPTS_
             spark.createDataFrame([(micros,)], "landed_at_us bigint").write \
                 .mode("overwrite").parquet(f"{run}/started")
     landed_at = landed_at or dt.datetime.now(dt.timezone.utc)
-    classified = classify_feed(feed, prompts_topic, F.lit(landed_at).cast("timestamp"))
-    # The unredacted prompt text is only needed by the hash audit; it is not
-    # kept in the cache.
-    classified = classified.drop("raw_prompt").persist(StorageLevel.MEMORY_AND_DISK)
     written = {}
-    try:
-        for kind, select in ((PROMPTS, accepted_prompts), (RESPONSES, accepted_responses),
-                             (REJECTS, rejected_events)):
-            done = _read_marker(spark, f"{run}/landed={kind}") if run is not None else None
-            if done is not None:
-                written[kind] = int(done["rows"])
-                continue
-            observation = Observation(f"ingest_{kind}")
-            rows = select(classified).observe(observation, F.count(F.lit(1)).alias("rows"))
-            write_landed(rows, landing_root, kind, records_per_file)
-            written[kind] = int(observation.get["rows"])
-            if run is not None:
-                spark.createDataFrame([(written[kind],)], "rows bigint").write \
-                    .mode("overwrite").parquet(f"{run}/landed={kind}")
-    finally:
-        classified.unpersist()
+    for kind, select in SINKS:
+        done = _read_marker(spark, f"{run}/landed={kind}") if run is not None else None
+        if done is not None:
+            written[kind] = int(done["rows"])
+            continue
+        classified = classify_feed(records_for(kind, feed, prompts_topic), prompts_topic,
+                                   F.lit(landed_at).cast("timestamp"))
+        observation = Observation(f"ingest_{kind}")
+        rows = select(classified).observe(observation, F.count(F.lit(1)).alias("rows"))
+        write_landed(rows, landing_root, kind, records_per_file)
+        written[kind] = int(observation.get["rows"])
+        if run is not None:
+            spark.createDataFrame([(written[kind],)], "rows bigint").write \
+                .mode("overwrite").parquet(f"{run}/landed={kind}")
     return IngestReport(written[PROMPTS], written[RESPONSES], written[REJECTS])

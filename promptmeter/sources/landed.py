@@ -76,8 +76,8 @@ def read_landed(spark: SparkSession, root: str, kind: str, schema: T.StructType
             .parquet(landed_path(root, kind)))
 
 
-def by_partition(df: DataFrame, partition_col: str = "day") -> DataFrame:
-    """Group rows by their output partition before a partitioned write.
+def by_partition(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Group rows by their output partition (default: ``day``) before a partitioned write.
 
     Without it every task of a join writes a small file into every day it
     holds. A ``rebalance`` hint lets AQE cut the data into output tasks of
@@ -85,7 +85,7 @@ def by_partition(df: DataFrame, partition_col: str = "day") -> DataFrame:
     days into one task and splitting a busy day over several, so files come
     out large and no task writes an unbounded day.
     """
-    return df.hint("rebalance", partition_col)
+    return df.hint("rebalance", *(partition_cols or ("day",)))
 
 
 def replace_partitioned(df: DataFrame, path: str, partition_col: str = "day") -> None:
@@ -104,12 +104,8 @@ def write_sessions(df: DataFrame, root: str) -> None:
 
 def write_model_daily(df: DataFrame, root: str) -> None:
     """Write the daily model table, partitioned by day, replacing every day."""
-    # One row per (day, model): small at any traffic volume, so one task
-    # writes it. A shuffle (not a coalesce) keeps the aggregation before it
-    # running in parallel.
-    ordered = (df.select(*[f.name for f in MODEL_DAILY.fields])
-               .repartition(1).sortWithinPartitions("day", "model"))
-    replace_partitioned(ordered, model_daily_path(root))
+    replace_partitioned(by_partition(df.select(*[f.name for f in MODEL_DAILY.fields])),
+                        model_daily_path(root))
 
 
 def _partitioned_schema(schema: T.StructType, partition_col: str) -> T.StructType:

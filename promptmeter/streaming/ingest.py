@@ -23,12 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promptmeter.operators.contracts import (
-    accepted_prompts, accepted_responses, classify_feed, rejected_events)
+from promptmeter.operators.contracts import classify_feed
+from promptmeter.plans.ingest import SINKS, records_for
 from promptmeter.schemas import PROMPTS_TOPIC
-from promptmeter.sources.landed import PROMPTS, REJECTS, RESPONSES, landed_path
-
-SINKS = ((PROMPTS, accepted_prompts), (RESPONSES, accepted_responses), (REJECTS, rejected_events))
+from promptmeter.sources.landed import DEFAULT_RECORDS_PER_FILE, landed_path
 
 
 @dataclass
@@ -69,46 +67,37 @@ def stop_gracefully(query: StreamingQuery, poll_secs: float = 0.2) -> None:
 
 
 def start_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: str,
-                 prompts_topic: str = PROMPTS_TOPIC, rows_per_file: int = 50,
-                 flush_secs: int = 15, available_now: bool = False) -> IngestStreams:
+                 prompts_topic: str = PROMPTS_TOPIC, available_now: bool = False) -> IngestStreams:
     """Start landing a feed stream under ``landing_root``.
 
-    A file is closed every ``rows_per_file`` rows and a micro-batch runs
-    every ``flush_secs`` seconds; each micro-batch lands everything it read
-    before it commits, so no row waits in a buffer when the feed goes quiet.
-    With ``available_now`` the queries land everything available and stop. Progress is kept under
-    ``checkpoint_root``, one folder per sink. Each trigger reports the rows
-    it wrote as the observed metric ``landed_<table>``.
-
-    The defaults reproduce small, frequent flushes; at high volume raise
-    ``rows_per_file`` (files of millions of rows) and use the Kafka source's
-    ``minOffsetsPerTrigger`` to size batches.
+    The source decides when a micro-batch starts: Kafka once enough records
+    wait or the oldest has waited long enough (see
+    :func:`promptmeter.sources.feed.read_kafka_stream`), a folder once it has
+    new files. Each micro-batch lands everything it read before it commits, so
+    no row waits in a buffer when the feed goes quiet, and a busy feed lands in
+    large files. With ``available_now`` the queries land everything available
+    and stop. Progress is kept under ``checkpoint_root``, one folder per sink.
+    Each trigger reports the rows it wrote as the observed metric
+    ``landed_<table>``.
     """
-    on_prompt_topic = F.col("topic") == F.lit(prompts_topic)
-    # Each sink decodes only what it can land: the prompt sink only records
-    # of the prompt topic, the response sink only the others (the filter on
-    # the topic runs before any parsing); only the reject sink sees all.
-    routes = {PROMPTS: on_prompt_topic, RESPONSES: ~on_prompt_topic, REJECTS: None}
     queries = {}
     for kind, select in SINKS:
-        source = feed_stream if routes[kind] is None else feed_stream.where(routes[kind])
-        classified = classify_feed(source, prompts_topic)
+        classified = classify_feed(records_for(kind, feed_stream, prompts_topic), prompts_topic)
         rows = select(classified).observe(f"landed_{kind}", F.count(F.lit(1)).alias("rows"))
         writer = (rows.writeStream.format("parquet")
                   .outputMode("append")
                   .option("path", landed_path(landing_root, kind))
                   .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{kind}")
-                  .option("maxRecordsPerFile", rows_per_file)
+                  .option("maxRecordsPerFile", DEFAULT_RECORDS_PER_FILE)
                   .partitionBy("date", "hour"))
-        writer = (writer.trigger(availableNow=True) if available_now
-                  else writer.trigger(processingTime=f"{flush_secs} seconds"))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
         queries[kind] = writer.start()
     return IngestStreams(queries)
 
 
 def resume_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: str,
-                  prompts_topic: str = PROMPTS_TOPIC, rows_per_file: int = 50
-                  ) -> dict[str, int]:
+                  prompts_topic: str = PROMPTS_TOPIC) -> dict[str, int]:
     """Continue a stopped ingest from its checkpoint, land everything that is
     available and stop; returns the rows landed per table.
 
@@ -116,6 +105,6 @@ def resume_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: st
     lands nothing; a run after new input lands only the new records.
     """
     streams = start_ingest(feed_stream, landing_root, checkpoint_root, prompts_topic,
-                           rows_per_file, available_now=True)
+                           available_now=True)
     streams.await_termination()
     return streams.rows_written()

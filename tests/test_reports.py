@@ -87,3 +87,15 @@ def test_equal_totals_tie_whatever_their_parts(spark):
     rows = [("b", 0.1, 1), ("b", 0.2, 1), ("b", 0.3, 1), ("a", 0.6, 1)]
     sessions = spark.createDataFrame(rows, "user_id string, total_cost_usd double, prompt_id int")
     assert [r.user_id for r in top_users_by_cost(sessions).orderBy("rank").collect()] == ["a", "b"]
+
+
+def test_latency_pivot_values(spark):
+    from promptmeter.operators.reports import latency_pivot
+    gold = spark.createDataFrame(
+        [("2024-01-01", "a", 1, 10, 0.1, 0.0), ("2024-01-01", "b", 1, 20, 0.1, 0.0),
+         ("2024-01-02", "a", 1, 30, 0.1, 0.0), ("2024-01-02", "c", 1, 40, 0.1, 0.0)],
+        "day string, model string, requests bigint, p95_latency_ms bigint, total_cost_usd double, "
+        "error_rate double").selectExpr("to_date(day) day", "* except (day)")
+    rows = latency_pivot(gold, ["a", "b"]).orderBy("day").collect()
+    assert [(str(r["day"]), r["a"], r["b"]) for r in rows] == [
+        ("2024-01-01", 10, 20), ("2024-01-02", 30, None)]

@@ -139,32 +139,59 @@ def test_reports_read_stored_sessions(spark, data_dir, run_dir):
         assert stored == fresh
 
 
-def test_compaction_leaves_the_current_hour_alone(spark, run_dir):
+def test_compaction_loses_no_row_that_lands_meanwhile(spark, run_dir, monkeypatch):
     import glob
-    import time
-    from promptmeter.plans.compaction import compact_landed
-    now = dt.datetime.now(dt.timezone.utc)
-    if now.minute >= 58:
-        # Let the hour turn first, so "current" stays current for the test.
-        time.sleep((60 - now.minute) * 60 - now.second + 1)
-        now = dt.datetime.now(dt.timezone.utc)
-    past = now - dt.timedelta(days=1)
-    rows = [(f"p{i}", (past if i % 2 else now).date(), f"{(past if i % 2 else now).hour:02d}")
-            for i in range(40)]
-    schema = "prompt_id string, date date, hour string"
-    path = f"{run_dir}/bronze/prompts"
-    for chunk in range(4):
-        spark.createDataFrame(rows[chunk::4], schema).repartition(2) \
+    from promptmeter.plans import compaction
+    schema = spark.createDataFrame([], "prompt_id string, date date, hour string").schema
+    path, copy = f"{run_dir}/bronze/prompts", f"{run_dir}/compacted/prompts"
+    old, new = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    closed_before = dt.datetime(2024, 1, 2, 5, tzinfo=dt.timezone.utc)
+
+    def land(ids, day, hour):
+        spark.createDataFrame([(i, day, hour) for i in ids], schema).repartition(3) \
             .write.mode("append").partitionBy("date", "hour").parquet(path)
-    current = f"{path}/date={now.date()}/hour={now.hour:02d}"
-    closed = f"{path}/date={past.date()}/hour={past.hour:02d}"
-    before_current = sorted(glob.glob(f"{current}/*.parquet"))
-    assert len(glob.glob(f"{closed}/*.parquet")) > 1
-    compact_landed(spark, path, spark.createDataFrame([], schema).schema)
-    assert sorted(glob.glob(f"{current}/*.parquet")) == before_current
-    assert len(glob.glob(f"{closed}/*.parquet")) == 1
-    back = spark.read.schema(schema).parquet(path).collect()
-    assert sorted(r.prompt_id for r in back) == sorted(r[0] for r in rows)
+
+    def seen():
+        return sorted(r.prompt_id for r in
+                      compaction.read_compacted(spark, path, copy, schema).collect())
+
+    land("abcdef", old, "07")
+    land("gh", new, "05")
+    assert seen() == list("abcdefgh")
+    real = compaction.by_partition
+
+    def land_meanwhile(df, *columns):
+        # The job has listed the table and not written its copy yet.
+        land("ij", old, "07")
+        assert seen() == list("abcdefghij")
+        return real(df, *columns)
+
+    monkeypatch.setattr(compaction, "by_partition", land_meanwhile)
+    assert compaction.compact_landed(spark, path, copy, schema, closed_before).count() == 6
+    monkeypatch.setattr(compaction, "by_partition", real)
+    assert len(glob.glob(f"{copy}/rows/run=*/date=*/hour=*/*.parquet")) == 1
+    assert seen() == list("abcdefghij")
+    land("k", old, "07")
+    assert seen() == list("abcdefghijk")
+    assert compaction.compact_landed(spark, path, copy, schema, closed_before).count() == 3
+    assert compaction.compact_landed(spark, path, copy, schema, closed_before).count() == 0
+    assert seen() == list("abcdefghijk")
+
+
+def test_merge_keeps_the_files_of_a_day_whose_rows_stay(spark, run_dir):
+    prompts = spark.createDataFrame([("a", "u", "t", "m", "2024-01-01T10:00:00Z")], P_SCHEMA)
+    first = spark.createDataFrame([("a", "2024-01-01T10:00:01Z", 5, 1, 1, 0.1, 500)], R_SCHEMA)
+    retry = spark.createDataFrame([("a", "2024-01-03T10:00:01Z", 7, 1, 1, 0.1, 200)], R_SCHEMA)
+    refresh_tables(spark, prompts, first, run_dir)
+    files = lambda: [os.listdir(f"{run_dir}/{t}/day=2024-01-01") for t in ("silver/sessions", "gold/model_daily")]
+    before = files()
+    report = merge_increment(spark, prompts, first, prompts.limit(0), retry, run_dir)
+    assert report.changed_days == (dt.date(2024, 1, 3),)
+    assert files() == before
+    assert [str(r.day) for r in read_model_daily(spark, run_dir).orderBy("day").collect()] == [
+        "2024-01-01", "2024-01-03"]
+    again = merge_increment(spark, prompts, first, prompts.limit(0), retry, run_dir)
+    assert again.changed_days == ()
 
 
 def test_a_repeated_ingest_run_lands_each_table_once(spark, data_dir, run_dir, monkeypatch):

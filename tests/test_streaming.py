@@ -65,7 +65,7 @@ def test_graceful_stop_lands_what_was_read(spark, data_dir, run_dir):
     feed = read_feed(spark, f"{data_dir}/sf0.001")
     source, landing, checkpoint = f"{run_dir}/feed", f"{run_dir}/landing", f"{run_dir}/ckpt"
     feed.coalesce(1).write.parquet(source)
-    streams = start_ingest(read_envelope_stream(spark, source), landing, checkpoint, flush_secs=1)
+    streams = start_ingest(read_envelope_stream(spark, source), landing, checkpoint)
     for query in streams.queries.values():
         query.processAllAvailable()
     streams.stop()
@@ -98,7 +98,7 @@ def test_replaying_a_rollup_batch_changes_nothing(spark, run_dir):
     assert once == _metrics(refresh_tables(spark, prompts, responses, f"{run_dir}/scratch"))
 
 
-def test_files_close_at_the_row_count(spark, run_dir):
+def test_a_batch_lands_in_one_file_whatever_its_rows(spark, run_dir):
     import glob
     import json as js
 
@@ -115,33 +115,17 @@ def test_files_close_at_the_row_count(spark, run_dir):
         rows.append((None, js.dumps(event).encode(), "llm.prompts", 0, i, None, 0))
     spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{run_dir}/feed")
     written = resume_ingest(read_envelope_stream(spark, f"{run_dir}/feed"), f"{run_dir}/landing",
-                            f"{run_dir}/ckpt", rows_per_file=50)
+                            f"{run_dir}/ckpt")
     assert written["prompts"] == 120
     files = glob.glob(f"{run_dir}/landing/bronze/prompts/date=*/hour=*/*.parquet")
-    assert sorted(pq.ParquetFile(f).metadata.num_rows for f in files) == [20, 50, 50]
-
-
-def test_compaction_refuses_a_stream_written_table(spark, data_dir, run_dir):
-    import datetime as dt
-
-    import pytest
-
-    from promptmeter.plans.compaction import compact_landed
-    from promptmeter.schemas import LANDED_PROMPT
-    ingest_feed_folder(spark, f"{data_dir}/sf0.001", f"{run_dir}/landing", f"{run_dir}/ckpt",
-                       "telemetry_feed.parquet")
-    path = f"{run_dir}/landing/bronze/prompts"
-    rows = spark.read.schema(LANDED_PROMPT).parquet(path).count()
-    with pytest.raises(ValueError):
-        compact_landed(spark, path, LANDED_PROMPT, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
-    assert spark.read.schema(LANDED_PROMPT).parquet(path).count() == rows
+    assert sorted(pq.ParquetFile(f).metadata.num_rows for f in files) == [120]
 
 
 def test_stream_tables_compact_into_a_copy(spark, data_dir, run_dir):
     import datetime as dt
     import glob
 
-    from promptmeter.plans.compaction import compact_stream_table, read_compacted
+    from promptmeter.plans.compaction import compact_landed, read_compacted
     from promptmeter.schemas import LANDED_PROMPT
     source, landing, checkpoint = f"{run_dir}/feed", f"{run_dir}/landing", f"{run_dir}/ckpt"
     feed = read_feed(spark, f"{data_dir}/sf0.001")
@@ -155,12 +139,12 @@ def test_stream_tables_compact_into_a_copy(spark, data_dir, run_dir):
     before = rows(spark.read.schema(LANDED_PROMPT).parquet(table))
     assert rows(read_compacted(spark, table, copy, LANDED_PROMPT)) == before
     later = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-    compact_stream_table(spark, table, copy, LANDED_PROMPT, later)
+    compact_landed(spark, table, copy, LANDED_PROMPT, later)
     assert rows(read_compacted(spark, table, copy, LANDED_PROMPT)) == before
     assert rows(spark.read.schema(LANDED_PROMPT).parquet(table)) == before
-    hours = glob.glob(f"{copy}/date=*/hour=*")
+    hours = glob.glob(f"{copy}/rows/run=*/date=*/hour=*")
     assert hours and all(len(glob.glob(f"{h}/*.parquet")) == 1 for h in hours)
-    assert compact_stream_table(spark, table, copy, LANDED_PROMPT, later).count() == 0
+    assert compact_landed(spark, table, copy, LANDED_PROMPT, later).count() == 0
     assert rows(read_compacted(spark, table, copy, LANDED_PROMPT)) == before
 
 
@@ -182,3 +166,17 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, run_dir):
     feed = spark.read.parquet(f"{run_dir}/telemetry_feed.parquet")
     assert ingest_stream(spark, run_dir).count() == feed.count() > 0
     assert streaming_model_daily(spark, run_dir).count() == refresh_model_daily(spark, run_dir).count() > 0
+
+
+def test_an_event_stream_keeps_only_the_topics_asked_for(spark, data_dir, run_dir):
+    from promptmeter.sources.feed import read_event_stream
+    feed = read_feed(spark, f"{data_dir}/sf0.001")
+    feed.coalesce(1).write.parquet(f"{run_dir}/feed")
+    stream = read_event_stream(spark, f"{run_dir}/feed", topics=["llm.prompts"])
+    query = (stream.select("topic", "partition", "offset").writeStream.format("parquet")
+             .option("checkpointLocation", f"{run_dir}/ckpt").trigger(availableNow=True)
+             .start(f"{run_dir}/out"))
+    query.awaitTermination()
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{run_dir}/out").collect())
+    expected = feed.where("topic = 'llm.prompts'").select("topic", "partition", "offset")
+    assert got and got == Counter(tuple(r) for r in expected.collect())
