@@ -11,6 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from promptmeter.operators.contracts import (
     accepted_prompts, accepted_responses, classify_feed, rejected_events)
+from promptmeter.runtime import shared_dir
 from promptmeter.schemas import PROMPTS_TOPIC
 from promptmeter.sources.landed import (
     DEFAULT_RECORDS_PER_FILE, PROMPTS, REJECTS, RESPONSES, write_landed)
@@ -19,14 +20,6 @@ from promptmeter.sources.landed import (
 SINKS = ((PROMPTS, accepted_prompts), (RESPONSES, accepted_responses), (REJECTS, rejected_events))
 
 
-def records_for(kind: str, feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC) -> DataFrame:
-    """The feed records that can land in the table ``kind``, picked by topic
-    before any parsing: only rejects can come from every topic."""
-    on_prompt_topic = F.col("topic").eqNullSafe(prompts_topic)
-    return feed if kind == REJECTS else feed.where(
-        on_prompt_topic if kind == PROMPTS else ~on_prompt_topic)
-
-
 @dataclass(frozen=True)
 class IngestReport:
     """Rows written by one ingest run, per landed table."""
@@ -62,9 +55,8 @@ def run_ingest(feed: DataFrame, landing_root: str, prompts_topic: str = PROMPTS_
     no record can fail the job. All rows of a run land in the arrival
     partition of ``landed_at`` (default: the start of the run), fixed once on
     the driver so a recomputed task lands its rows in the same partition.
-    Each table reads the feed anew and parses only the records it can hold, so
-    ``feed`` must be a fixed set of records: stored files, or a Kafka range
-    with explicit ends.
+    The feed is read and parsed once: the decoded records are stored in the
+    shared checkpoint folder, and the three tables are written from there.
 
     With a ``run_id`` the run can be repeated after a failure: the landing
     time of the first attempt is kept, and each landed table records a marker
@@ -86,13 +78,17 @@ def run_ingest(feed: DataFrame, landing_root: str, prompts_topic: str = PROMPTS_
                 .mode("overwrite").parquet(f"{run}/started")
     landed_at = landed_at or dt.datetime.now(dt.timezone.utc)
     written = {}
-    for kind, select in SINKS:
+    for kind, _ in SINKS:
         done = _read_marker(spark, f"{run}/landed={kind}") if run is not None else None
         if done is not None:
             written[kind] = int(done["rows"])
-            continue
-        classified = classify_feed(records_for(kind, feed, prompts_topic), prompts_topic,
-                                   F.lit(landed_at).cast("timestamp"))
+    pending = [(kind, select) for kind, select in SINKS if kind not in written]
+    if pending:
+        shared_dir(spark)
+        # Only the hash audit needs the unredacted prompt text; it is not stored.
+        classified = (classify_feed(feed, prompts_topic, F.lit(landed_at).cast("timestamp"))
+                      .drop("raw_prompt").checkpoint())
+    for kind, select in pending:
         observation = Observation(f"ingest_{kind}")
         rows = select(classified).observe(observation, F.count(F.lit(1)).alias("rows"))
         write_landed(rows, landing_root, kind, records_per_file)

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promptmeter.operators.contracts import classify_feed
-from promptmeter.plans.ingest import SINKS, records_for
+from promptmeter.plans.ingest import SINKS
 from promptmeter.schemas import PROMPTS_TOPIC
-from promptmeter.sources.landed import DEFAULT_RECORDS_PER_FILE, landed_path
+from promptmeter.sources.landed import DEFAULT_RECORDS_PER_FILE, PROMPTS, REJECTS, landed_path
 
 
 @dataclass
@@ -66,6 +66,14 @@ def stop_gracefully(query: StreamingQuery, poll_secs: float = 0.2) -> None:
     query.stop()
 
 
+def records_for(kind: str, feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC) -> DataFrame:
+    """The feed records that can land in the table ``kind``, picked by topic
+    before any parsing: only rejects can come from every topic."""
+    on_prompt_topic = F.col("topic").eqNullSafe(prompts_topic)
+    return feed if kind == REJECTS else feed.where(
+        on_prompt_topic if kind == PROMPTS else ~on_prompt_topic)
+
+
 def start_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: str,
                  prompts_topic: str = PROMPTS_TOPIC, available_now: bool = False) -> IngestStreams:
     """Start landing a feed stream under ``landing_root``.
