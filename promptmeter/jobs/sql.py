@@ -331,3 +331,117 @@ WITH repeated AS (
 SELECT topic, "partition", "offset", deliveries, {_string_field("prompt_id")} AS prompt_id
 FROM decoded
 """
+
+MODEL_REGRESSIONS_SQL = f"""
+WITH {SESSIONS_CTE},
+own AS (
+  SELECT day, model, count(*) AS requests,
+         CAST(quantile_disc(latency_ms, 0.95) AS BIGINT) AS p95_latency_ms,
+         avg(CASE WHEN http_status = 200 THEN 0.0 ELSE 1.0 END) AS error_rate
+  FROM sessions WHERE day IS NOT NULL GROUP BY day, model
+)
+SELECT o.day, o.model, any_value(o.requests) AS requests,
+       any_value(o.p95_latency_ms) AS p95_latency_ms, any_value(o.error_rate) AS error_rate,
+       count(s.prompt_id) AS base_requests,
+       CAST(quantile_disc(s.latency_ms, 0.95) AS BIGINT) AS base_p95_latency_ms,
+       avg(CASE WHEN s.prompt_id IS NULL THEN NULL WHEN s.http_status = 200 THEN 0.0 ELSE 1.0 END)
+         AS base_error_rate
+FROM own o LEFT JOIN sessions s
+  ON s.model = o.model AND s.day >= o.day - 7 AND s.day < o.day
+GROUP BY o.day, o.model
+"""
+
+PEAK_CONCURRENCY_SQL = f"""
+WITH starts AS (
+  SELECT prompt_id, model, min({event_time('ts')}) AS started FROM prompt_log GROUP BY prompt_id, model
+),
+ends AS (
+  SELECT prompt_id, max({event_time('ts')}) AS ended FROM response_log GROUP BY prompt_id
+),
+flights AS (
+  SELECT model, started, ended FROM starts JOIN ends USING (prompt_id) WHERE ended > started
+),
+counted AS (
+  SELECT a.model, a.started, count(*) AS open
+  FROM (SELECT DISTINCT model, started FROM flights) a
+  JOIN flights b ON a.model = b.model AND b.started <= a.started AND b.ended > a.started
+  GROUP BY a.model, a.started
+)
+SELECT CAST(f.started AS DATE) AS day, f.model, count(*) AS requests, max(c.open) AS peak,
+       arg_min(f.started, (-c.open, f.started)) AS peak_at
+FROM flights f JOIN counted c USING (model, started)
+GROUP BY 1, 2
+"""
+
+SAFETY_REVIEW_QUEUE_SQL = f"""
+WITH raised AS (
+  SELECT prompt_id, {event_time('ts')} AS ts, reason
+  FROM response_log, (VALUES ('toxicity'), ('prompt_injection'), ('pii_leak')) AS names(reason)
+  WHERE flags[reason] = 'true'
+),
+asked AS (
+  SELECT prompt_id, user_id,
+         regexp_replace(regexp_replace(prompt, '{_EMAIL}', '[REDACTED_EMAIL]', 'g'),
+                        '{_LONG_NUMBER}', '[REDACTED_NUMBER]', 'g') AS prompt
+  FROM prompt_log
+)
+SELECT r.prompt_id, list_sort(list(DISTINCT r.reason)) AS reasons, min(r.ts) AS flagged_at,
+       coalesce(list_sort(list(DISTINCT a.prompt) FILTER (a.prompt IS NOT NULL)), []) AS prompts,
+       coalesce(list_sort(list(DISTINCT a.user_id) FILTER (a.user_id IS NOT NULL)), []) AS user_ids
+FROM raised r LEFT JOIN asked a USING (prompt_id)
+GROUP BY r.prompt_id
+"""
+
+RECONCILE_MODEL_DAILY_SQL = f"""
+WITH {_ROLLUP},
+fresh AS ({MODEL_DAILY_SQL}),
+stored AS (
+  SELECT day, model, count(*) AS n, sum(requests) AS requests, sum(total_cost_usd) AS cost,
+         any_value(p95_latency_ms) AS p95, any_value(error_rate) AS error_rate
+  FROM rollup GROUP BY day, model
+)
+SELECT coalesce(f.day, s.day) AS day, coalesce(f.model, s.model) AS model,
+       CASE WHEN s.n IS NULL THEN 'missing' WHEN f.requests IS NULL THEN 'unfounded'
+            WHEN s.n > 1 THEN 'duplicated'
+            WHEN f.requests = s.requests AND f.p95_latency_ms IS NOT DISTINCT FROM s.p95
+                 AND abs(f.total_cost_usd - s.cost) <= 0.00001
+                 AND abs(f.error_rate - s.error_rate) <= 0.000001 THEN 'same'
+            ELSE 'outdated' END AS status,
+       coalesce(s.n, 0) AS stored_rows, f.requests, CAST(s.requests AS BIGINT) AS stored_requests,
+       f.total_cost_usd, s.cost AS stored_cost_usd
+FROM fresh f FULL JOIN stored s ON f.day IS NOT DISTINCT FROM s.day AND f.model = s.model
+"""
+
+ERASE_USERS_SQL = """
+WITH erased AS (
+  SELECT prompt_id FROM prompt_log WHERE user_id = '5f0c2a9e-0b1d-4c3e-9a7f-2d6b8e1c4a70'
+)
+SELECT 'prompt' AS kind, prompt_id, user_id, ts, date, hour FROM prompt_log
+WHERE user_id IS DISTINCT FROM '5f0c2a9e-0b1d-4c3e-9a7f-2d6b8e1c4a70'
+UNION ALL
+SELECT 'response', prompt_id, user_id, ts, date, hour FROM response_log
+WHERE user_id IS DISTINCT FROM '5f0c2a9e-0b1d-4c3e-9a7f-2d6b8e1c4a70'
+  AND NOT EXISTS (SELECT 1 FROM erased e WHERE e.prompt_id = response_log.prompt_id)
+"""
+
+REPAIR_LANDED_SQL = f"""
+WITH redacted AS (
+  SELECT * REPLACE (regexp_replace(regexp_replace(prompt, '{_EMAIL}', '[REDACTED_EMAIL]', 'g'),
+                                   '{_LONG_NUMBER}', '[REDACTED_NUMBER]', 'g') AS prompt,
+                    list_sort(map_entries(extra)) AS extra)
+  FROM prompt_log
+),
+answers AS (
+  SELECT * REPLACE (list_sort(map_entries(extra)) AS extra, list_sort(map_entries(flags)) AS flags)
+  FROM response_log
+),
+kept AS (
+  SELECT 'prompt' AS kind, prompt_id, ts, prompt, min((date, hour)) AS landed, count(*) AS copies
+  FROM redacted GROUP BY event_type, ts, prompt_id, user_id, team, model, prompt, prompt_hash, extra
+  UNION ALL
+  SELECT 'response', prompt_id, ts, NULL, min((date, hour)), count(*)
+  FROM answers GROUP BY event_type, ts, prompt_id, user_id, team, model, latency_ms, tokens_in,
+                        tokens_out, total_cost_usd, http_status, flags, extra
+)
+SELECT kind, prompt_id, ts, prompt, landed[1] AS date, landed[2] AS hour, copies FROM kept
+"""
