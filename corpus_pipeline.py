@@ -23,22 +23,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number for id and text, so that documents without
+    an id and different texts under one id are each judged by themselves."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
 
-    Rows that repeat an id are one document; rows without an id all stay.
-    """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.where(F.col("doc_id").isNotNull()).join(first, "doc_id", "left_semi").dropDuplicates(
-        ["doc_id"]).select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near copies; one without
+    an id stays only if no other does. Repeated rows count as copies."""
+    keyed = _with_row_key(docs)
+    groups = simhash.near_duplicates(keyed, id_col="_row").select("_row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(order)["_row"].alias("_row")).select("_row")
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
-    leaks = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns)
+    keyed = _with_row_key(docs)
+    leaks = decontamination.contamination(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_row")
+    return keyed.join(leaks.where("contaminated").select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
