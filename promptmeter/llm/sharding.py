@@ -43,24 +43,28 @@ def _counts(state: DataFrame, column: str, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def propagate(state: DataFrame, capacity: int, shards: int) -> DataFrame:
+def propagate(state: DataFrame, capacity: int, shards: int, turn: int = 0) -> DataFrame:
     """One round: rows (``link``, ``shard``, ...) move to the shard that holds
-    most rows of their link, the smaller number if tied."""
+    most rows of their link, any of these if tied. Links with more rows than a
+    shard can hold stay as they are."""
     there = state.groupBy("link", "shard").agg(F.count("*").alias("n"))
     best = there.groupBy("link").agg(
-        F.max(F.struct("n", -F.col("shard"))).alias("best"), F.sum("n").alias("linked")).select(
-            "link", (-F.col("best")["col2"]).alias("target"), "linked")
-    wish = checkpointed(state.join(best.where("linked > 1").drop("linked"), "link", "left")
-                        .withColumn("target", F.coalesce("target", "shard")))
-    moves = wish.where("target <> shard")
-    now, leave, come = (_counts(df, c, shards) for df, c in (
-        (state, "shard"), (moves, "shard"), (moves, "target")))
+        F.max(F.struct("n", F.xxhash64("link", "shard").alias("draw"), "shard"))["shard"].alias("target"),
+        F.sum("n").alias("linked"))
+    wish = checkpointed(state.join(best.where("linked > 1"), "link", "left").withColumn(
+        "target", F.when(F.col("linked") <= capacity, F.col("target")).otherwise(F.col("shard"))))
+    stay, come = [0] * shards, [0] * shards
+    for at, to, rows, linked in wish.groupBy("shard", "target").agg(F.count("*"), F.count("linked")).collect():
+        if at == to:
+            stay[at] = linked
+        else:
+            come[to] += rows
+    # Rows without links make room later, so only linked ones that stay take it up.
     # A shard takes the share of arrivals that it has room for, link by link.
-    share = F.array(*[F.lit(min(1.0, max(0, capacity - now[s] + leave[s]) / max(1, come[s])))
-                      for s in range(shards)])
-    lot = F.pmod(F.xxhash64(F.col("link"), F.lit("lot")), F.lit(1 << 20)) / (1 << 20)
+    share = F.array(*[F.lit(min(1.0, max(0, capacity - stay[s]) / max(1, come[s]))) for s in range(shards)])
+    lot = F.pmod(F.xxhash64(F.col("link"), F.lit("lot"), F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
     return wish.withColumn("shard", F.when(lot < F.get(share, F.col("target")), F.col("target"))
-                           .otherwise(F.col("shard"))).drop("target")
+                           .otherwise(F.col("shard"))).drop("target", "linked")
 
 
 def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -76,18 +80,21 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     state = spread(docs).select(
         F.col(id_col), (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("link"))
-    order = [id_col, "link", "size"]
+    order = ["link", id_col, "size"]
     state = checkpointed(state.withColumn("shard", F.pmod(F.xxhash64(*order, F.lit(1)), F.lit(shards)).cast("int")))
     total = state.count()
-    for _ in range(rounds):
-        state = checkpointed(propagate(state, -(-total // shards), shards))
+    capacity = -(-total // shards)
+    for turn in range(rounds):
+        state = checkpointed(propagate(state, capacity, shards, turn))
 
     # Larger shards get the larger quotas; what is over moves to where room is.
     now = _counts(state, "shard", shards)
     larger = set(sorted(range(shards), key=lambda s: (-now[s], s))[: total % shards])
     quota = [total // shards + (s in larger) for s in range(shards)]
     linked = state.groupBy("link").agg(F.count("*").alias("_linked"))
-    state = state.join(linked, "link").withColumn("_bucket", (F.col("_linked") == 1).cast("int")).drop("_linked")
+    # Rows without links move first, then those of links that no shard can hold.
+    state = state.join(linked, "link").withColumn("_bucket", F.when(F.col("_linked") == 1, 2).when(
+        F.col("_linked") > capacity, 1).otherwise(0)).drop("_linked")
     placed = checkpointed(number_rows(state, "shard", order, total)
                           .withColumn("over", F.col("number") >= F.get(F.array(*map(F.lit, quota)), F.col("shard")))
                           .drop("number", "_bucket"))
