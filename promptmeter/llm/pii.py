@@ -74,6 +74,8 @@ def candidates(docs: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
     empty = F.array().cast("array<struct<kind:string,nth:int,value:string,gap:int,before:string>>")
     rows = docs.select(*keys, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
     rows = rows.select(*keys, F.inline(F.concat(*[F.coalesce(x, empty) for x in found])))
+    # Equal rows have the same spans, which must add up only once.
+    rows = rows.dropDuplicates([*keys, "kind", "nth"])
     so_far = Window.partitionBy(*keys, "kind").orderBy("nth")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
     return (rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
