@@ -54,10 +54,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with ``token_ids``, packed as 32-bit integers, for their texts."""
+    """All documents with ``token_ids``, packed as 32-bit integers, for their texts,
+    and ``decoded_sha256``, the digest of what these ids decode to."""
     definition = bpe.read_definition(spark, bpe.default_tokenizer())
     tokens = bpe.encode(spread(docs), definition)
-    return tokens.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    tokens = tokens.withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"), "_ids": F.col("token_ids")})
+    decoded = bpe.decode(tokens, definition, ids_col="_ids", text_col="_decoded")
+    return decoded.withColumn("decoded_sha256", F.sha2("_decoded", 256)).drop("_decoded")
 
 
 STAGES = [

@@ -1,10 +1,12 @@
 """The corpus pipeline on made-up documents, and each stage on odd rows."""
 
+import hashlib
 from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, tokenize
+from promptmeter.llm.bpe import Tokenizer, default_tokenizer, read_definition
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,6 +39,14 @@ def test_each_decision_takes_effect(spark, tables):
     assert kept == Counter([*range(40), 39, 202, 203, None])
 
 
+def test_ids_are_decoded(spark, tables):
+    tokenizer = Tokenizer(read_definition(spark, default_tokenizer()))
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id >= 200")
+    rows = tokenize(spark, docs, tables).collect()
+    assert len(rows) == 5 and all(
+        r.decoded_sha256 == hashlib.sha256(tokenizer.decode(r.token_ids).encode()).hexdigest() for r in rows)
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for name, stage in STAGES[:-1]:
