@@ -34,7 +34,9 @@ SCORE = "cast(a as decimal(18, 0)) * cast(n as decimal(16, 0)) * 1000BD div (cas
 #: Bits of the filter of frequent pairs: 16 MB, whatever the corpus.
 FILTER_BITS = 27
 #: Text whose suffixes one task sorts, on average.
-TASK_BYTES = 32 << 20
+TASK_BYTES = 24 << 20
+#: Text whose suffixes are counted at once before they are routed.
+SLICE_BYTES = 4 << 20
 #: Bits of a route taken from the hash of each leading word.
 _ROUTE_BITS = (23, 14, 11, 9, 6)
 _SHIFTS = [sum(_ROUTE_BITS[d:]) for d in range(1, MAX_WORDS + 1)]
@@ -53,7 +55,7 @@ class Suffixes:
         hashes = [0, *[xxhash.xxh64_intdigest(w, seed) for w in self.known.to_pylist()]]
         self.hashes = np.array(hashes, np.uint64)
         #: A row for each word of a suffix, 0 after the end of its piece.
-        self.codes = np.zeros((MAX_WORDS, len(words)), np.int64)
+        self.codes = np.zeros((MAX_WORDS, len(words)), np.int32)
         self.codes[0] = coded.indices.to_numpy() + 1
         for ahead in range(1, MAX_WORDS):
             same = piece[ahead:] == piece[:-ahead]
@@ -88,7 +90,7 @@ def distinct(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not codes.shape[1]:
         return codes, n
     size = int(codes.max()) + 1
-    key, span = codes[0], size
+    key, span = codes[0].astype(np.int64), size
     for row in codes[1:]:
         if span * size >= 1 << 63:
             values, key = np.unique(key, return_inverse=True)
@@ -162,7 +164,7 @@ def prefix_counts(table: pa.Table, least: int):
         coded = words.flatten().dictionary_encode()
         size = pc.list_value_length(words).to_numpy()
         column = np.repeat(np.arange(len(size)), size)
-        codes = np.zeros((MAX_WORDS, len(size)), np.int64)
+        codes = np.zeros((MAX_WORDS, len(size)), np.int32)
         codes[np.arange(len(column)) - np.repeat(np.cumsum(size) - size, size), column] = coded.indices.to_numpy() + 1
         route, n = rows["route"].to_numpy(), rows["n"].to_numpy()
         at_end = [np.isin(route >> shift, ends >> shift) for shift in _SHIFTS]
@@ -181,7 +183,7 @@ def prefix_counts(table: pa.Table, least: int):
 
 def _by_language(batches):
     """The texts of each language, slice by slice."""
-    for part in text_slices(batches, 1):
+    for part in text_slices(batches, 1, SLICE_BYTES):
         langs = part.column(0)
         for lang in pc.unique(langs).to_pylist():
             yield lang, part.column(1).filter(pc.equal(langs, lang)).to_pylist()
