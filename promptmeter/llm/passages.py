@@ -1,26 +1,27 @@
 """What the finders of repeated passages share: words, and results per document."""
 
-import zlib
-
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.llm.common import checkpointed, components
+from promptmeter.llm.words import byte_table, split_words
 
 #: Words from which a repeated passage counts.
 PASSAGE_WORDS = 50
 LINK_SCHEMA = "a long, b long, a_from int, a_to int, b_from int, b_to int"
-_TO_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+_TABLE = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_numbers(text: str | None) -> np.ndarray:
-    """A 64-bit number for each word, without regard to case and punctuation."""
-    words = (text or "").lower().encode("utf-8", "replace").translate(_TO_SPACE).split()
-    hashed = np.array([zlib.crc32(w) for w in words], np.uint64)
-    hashed = (hashed + np.uint64(1)) * _MIX
-    return (hashed ^ hashed >> np.uint64(29)) * _MIX
+def word_numbers(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, without regard to case and punctuation, and the
+    number of its text."""
+    words, text = split_words([(t or "").lower().encode("utf-8", "replace") for t in texts], _TABLE)
+    coded = words.dictionary_encode()
+    known = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+    return known[coded.indices.to_numpy()], text
 
 
 def gram_numbers(words: np.ndarray, length: int) -> np.ndarray:
@@ -31,6 +32,14 @@ def gram_numbers(words: np.ndarray, length: int) -> np.ndarray:
     return (total ^ total >> np.uint64(31)) * _MIX
 
 
+def span_numbers(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit number for the words from each ``start`` to its ``end``."""
+    up, down = (np.cumprod(np.append(np.uint64(1), np.full(len(words), base, np.uint64)))
+                for base in (int(_MIX), pow(int(_MIX), -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(words * up[:-1]))
+    return (sums[end] - sums[start]) * down[start]
+
+
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` neighbours along the last axis."""
     done = 1

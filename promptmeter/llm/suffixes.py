@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from promptmeter.llm.common import checkpointed, read_table
 from promptmeter.llm.passages import (
-    LINK_SCHEMA, PASSAGE_WORDS, gram_numbers, shared_passages, window_minimum, word_numbers)
+    LINK_SCHEMA, PASSAGE_WORDS, gram_numbers, shared_passages, span_numbers, window_minimum, word_numbers)
 from promptmeter.sources.tables import spread
 
 GRAM_WORDS = 5
@@ -31,7 +31,7 @@ _SUFFIX = "prefix long, after long, after2 long, before long, before2 long, id l
 def suffixes(text: str | None) -> tuple[np.ndarray, ...]:
     """Prefix number, words after it and before it (16 bits each), and position
     of every kept suffix; then the number of words."""
-    words = word_numbers(text)
+    words, _ = word_numbers([text])
     size = len(words)
     if size < PASSAGE_WORDS:
         return (*[np.zeros((0, 2), np.int64)] * 4, size)
@@ -98,6 +98,31 @@ def open_passages(rows: dict[str, np.ndarray], open_: np.ndarray) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
+def equal_passages(links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``links`` (LINK_SCHEMA) whose two passages have the same words.
+
+    Neighbours are compared by a few bits of each word, so their links are checked
+    by full hashes. Each text moves once, to all places asked of it, which its own
+    length bounds; only a number for each place goes back to its link.
+    """
+    link = F.struct(*[c.split()[0] for c in LINK_SCHEMA.split(", ")]).alias("link")
+    side = lambda x: F.struct(F.col(x).alias("id"), F.struct(
+        F.col(f"{x}_from").alias("start"), F.col(f"{x}_to").alias("end"), link).alias("place"))
+    places = links.select(F.inline(F.array(side("a"), side("b")))).groupBy("id").agg(F.collect_list("place").alias("places"))
+    asked = texts.groupBy("id").agg(F.max("text").alias("text")).join(places, "id").select("text", "places")
+
+    def number(batches):
+        for batch in batches:
+            for text, found in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words, found = word_numbers([text])[0], found.values
+                numbers = span_numbers(words, *(found.field(i).to_numpy() for i in range(2))).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([found.field(2), pa.array(numbers)], names=["link", "number"])
+
+    schema = links.select(link).schema.add("number", "long")
+    return asked.mapInArrow(number, schema).groupBy("link").agg(
+        F.min("number").alias("one"), F.max("number").alias("two")).where("one = two").select("link.*")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that share at least 50 words in a row with another document.
 
@@ -166,7 +191,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     left_open = found.where("passage is not null").select("passage", "a", "a_from")
     further = left_open.repartition("passage").sortWithinPartitions("passage", "a", "a_from").mapInArrow(
         meet, LINK_SCHEMA)
-    return shared_passages(found.where("passage is null").drop("passage").union(further), id_col)
+    links = found.where("passage is null").drop("passage").union(further)
+    return shared_passages(equal_passages(links, texts), id_col)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
