@@ -20,10 +20,16 @@ def word_numbers(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     number of its text."""
     words, text = split_words([(t or "").lower().encode("utf-8", "replace") for t in texts], _TABLE)
     coded = words.dictionary_encode()
-    known = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+    known = np.frombuffer(b"".join(map(xxhash.xxh64_digest, coded.dictionary.to_pylist())), ">u8").astype(np.uint64)
     return known[coded.indices.to_numpy()], text
 
 
+def text_numbers(texts: list[str | None]) -> list[np.ndarray]:
+    """The hashes of each text's words."""
+    words, text = word_numbers(texts)
+    return np.split(words, np.searchsorted(text, np.arange(1, len(texts))))
+
+
 def gram_numbers(words: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit number for each run of ``length`` words."""
     total = np.zeros(max(0, len(words) - length + 1), np.uint64)

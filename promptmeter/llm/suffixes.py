@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from promptmeter.llm.common import checkpointed, read_table
 from promptmeter.llm.passages import (
-    LINK_SCHEMA, PASSAGE_WORDS, gram_numbers, shared_passages, span_numbers, window_minimum, word_numbers)
+    LINK_SCHEMA, PASSAGE_WORDS, gram_numbers, shared_passages, span_numbers, text_numbers, window_minimum)
+from promptmeter.llm.words import text_slices
 from promptmeter.sources.tables import spread
 
 GRAM_WORDS = 5
@@ -28,10 +29,9 @@ PREFIX_WORDS = PASSAGE_WORDS - SIDE
 _SUFFIX = "prefix long, after long, after2 long, before long, before2 long, id long, place long"
 
 
-def suffixes(text: str | None) -> tuple[np.ndarray, ...]:
+def suffixes(words: np.ndarray) -> tuple[np.ndarray, ...]:
     """Prefix number, words after it and before it (16 bits each), and position
     of every kept suffix; then the number of words."""
-    words, _ = word_numbers([text])
     size = len(words)
     if size < PASSAGE_WORDS:
         return (*[np.zeros((0, 2), np.int64)] * 4, size)
@@ -112,9 +112,9 @@ def equal_passages(links: DataFrame, texts: DataFrame) -> DataFrame:
     asked = texts.groupBy("id").agg(F.max("text").alias("text")).join(places, "id").select("text", "places")
 
     def number(batches):
-        for batch in batches:
-            for text, found in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, found = word_numbers([text])[0], found.values
+        for batch in text_slices(batches, 0):
+            for words, found in zip(text_numbers(batch.column(0).to_pylist()), batch.column(1)):
+                found = found.values
                 numbers = span_numbers(words, *(found.field(i).to_numpy() for i in range(2))).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([found.field(2), pa.array(numbers)], names=["link", "number"])
 
@@ -137,9 +137,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     names, link_names = ([c.split()[0] for c in s.split(", ")] for s in (_SUFFIX, LINK_SCHEMA))
 
     def keep(batches):
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                prefix, after, before, at, size = suffixes(text)
+        for batch in text_slices(batches, 1):
+            for doc, words in zip(batch.column(0).to_pylist(), text_numbers(batch.column(1).to_pylist())):
+                prefix, after, before, at, size = suffixes(words)
                 if len(at):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x) for x in (prefix, *after.T, *before.T, np.full(len(at), doc), at << 32 | size)],
