@@ -14,7 +14,8 @@ from promptmeter.operators.sessions import join_sessions
 from promptmeter.plans import end_to_end
 from promptmeter.plans.refresh import join_columns, refresh_tables
 from promptmeter.runtime import new_run_dir, use_utc
-from promptmeter.sources.landed import read_model_daily, read_sessions, write_sessions
+from promptmeter.sources.history import read_history, write_history
+from promptmeter.sources.landed import PROMPTS, RESPONSES, read_model_daily, read_sessions, write_sessions
 from promptmeter.sources.tables import read_feed, read_prompt_log, read_response_log, spread
 
 
@@ -65,6 +66,9 @@ def upsert_model_daily(spark: SparkSession, root: str) -> DataFrame:
     tables = f"{run}/tables"
     prompts, responses = read_prompt_log(spark, root), read_response_log(spark, root)
     refresh_tables(spark, prompts, responses, tables)
-    end_to_end.ingest_and_merge(spark, spread(read_feed(spark, root)), f"{run}/landing", tables,
-                                prompts, responses)
+    history = []
+    for rows, kind in zip(join_columns(prompts, responses), (PROMPTS, RESPONSES)):
+        write_history(rows, f"{run}/history/{kind}")
+        history.append(read_history(spark, f"{run}/history/{kind}", rows.schema))
+    end_to_end.ingest_and_merge(spark, spread(read_feed(spark, root)), f"{run}/landing", tables, *history)
     return read_model_daily(spark, tables)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.operators.metrics import model_daily
 from promptmeter.operators.sessions import join_sessions
-from promptmeter.sources.landed import (
-    read_model_daily, read_sessions, write_model_daily, write_sessions)
+from promptmeter.schemas import MODEL_DAILY_COLUMNS
+from promptmeter.sources.days import DayWriter
+from promptmeter.sources.landed import MODEL_DAILY_TABLE, SESSIONS_TABLE, read_model_daily
 
 PROMPT_JOIN_COLUMNS = ["prompt_id", "user_id", "team", "model", "ts"]
 RESPONSE_JOIN_COLUMNS = ["prompt_id", "ts", "latency_ms", "tokens_in", "tokens_out",
@@ -25,14 +26,16 @@ def refresh_tables(spark: SparkSession, prompts: DataFrame, responses: DataFrame
                    out_root: str) -> DataFrame:
     """Rebuild ``silver/sessions`` and ``gold/model_daily`` under ``out_root``.
 
-    Both tables are replaced whole (static overwrite), so a day whose last
-    request moved to another day does not survive, and a rerun on the same
-    input writes the same tables. The daily model table is aggregated from
-    the sessions as written, which cuts the join's lineage: a lost executor
-    during the aggregation re-reads sessions instead of redoing the join.
-    Returns the daily model table as read back.
+    Both tables are replaced whole and at once: a day whose last request moved
+    to another day does not survive, a reader gets both tables as they were or
+    as they are, and a rerun on the same input gives the same tables. The daily
+    model table is aggregated from the sessions as written, which cuts the
+    join's lineage: a lost executor during the aggregation re-reads sessions
+    instead of redoing the join. Returns the daily model table as read back.
     """
     p, r = join_columns(prompts, responses)
-    write_sessions(join_sessions(p, r), out_root)
-    write_model_daily(model_daily(read_sessions(spark, out_root)), out_root)
+    writer = DayWriter(spark, out_root)
+    sessions = writer.write(SESSIONS_TABLE, join_sessions(p, r))
+    writer.write(MODEL_DAILY_TABLE, model_daily(sessions).select(*MODEL_DAILY_COLUMNS))
+    writer.publish()
     return read_model_daily(spark, out_root)

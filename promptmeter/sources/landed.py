@@ -3,7 +3,7 @@
 
 Landed tables are appended to and partitioned by arrival ``date`` and
 two-digit ``hour``. Sessions and the daily model table are partitioned by
-activity ``day``. Paths may use any Hadoop file system scheme (``s3a://``,
+activity ``day``, and their days are replaced in one step (see ``days``). Paths may use any Hadoop file system scheme (``s3a://``,
 ``hdfs://``, local).
 """
 
@@ -15,11 +15,14 @@ from pyspark.sql.utils import AnalysisException
 
 from promptmeter.schemas import (
     LANDED_PROMPT, LANDED_REJECT, LANDED_RESPONSE, MODEL_DAILY, SESSIONS)
+from promptmeter.sources.days import DayWriter, read_days
 from promptmeter.sources.tables import type_model_daily
 
 PROMPTS = "prompts"
 RESPONSES = "responses"
 REJECTS = "rejects"
+SESSIONS_TABLE = "silver/sessions"
+MODEL_DAILY_TABLE = "gold/model_daily"
 LANDED_SCHEMAS = {PROMPTS: LANDED_PROMPT, RESPONSES: LANDED_RESPONSE, REJECTS: LANDED_REJECT}
 
 # Files larger than this are split while writing; small enough to be spill
@@ -41,14 +44,6 @@ def landed_path(root: str, kind: str) -> str:
     return f"{root.rstrip('/')}/bronze/{kind}"
 
 
-def sessions_path(root: str) -> str:
-    return f"{root.rstrip('/')}/silver/sessions"
-
-
-def model_daily_path(root: str) -> str:
-    return f"{root.rstrip('/')}/gold/model_daily"
-
-
 def write_landed(df: DataFrame, root: str, kind: str,
                  records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
     """Append rows to a landed table, partitioned by arrival date and hour.
@@ -88,36 +83,25 @@ def by_partition(df: DataFrame, *partition_cols: str) -> DataFrame:
     return df.hint("rebalance", *(partition_cols or ("day",)))
 
 
-def replace_partitioned(df: DataFrame, path: str, partition_col: str = "day") -> None:
-    """Replace the whole table at ``path``; no partition of an earlier run survives."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "static")
-       .partitionBy(partition_col)
-       .parquet(path))
-
-
 def write_sessions(df: DataFrame, root: str) -> None:
-    """Write the sessions table, partitioned by day, replacing every day."""
-    replace_partitioned(by_partition(df.select(*[f.name for f in SESSIONS.fields])),
-                        sessions_path(root))
+    """Replace the whole sessions table, partitioned by day."""
+    _write_whole(df, root, SESSIONS_TABLE, SESSIONS)
 
 
 def write_model_daily(df: DataFrame, root: str) -> None:
-    """Write the daily model table, partitioned by day, replacing every day."""
-    replace_partitioned(by_partition(df.select(*[f.name for f in MODEL_DAILY.fields])),
-                        model_daily_path(root))
+    """Replace the whole daily model table, partitioned by day."""
+    _write_whole(df, root, MODEL_DAILY_TABLE, MODEL_DAILY)
 
 
-def _partitioned_schema(schema: T.StructType, partition_col: str) -> T.StructType:
-    fields = [f for f in schema.fields if f.name != partition_col]
-    return T.StructType(fields + [f for f in schema.fields if f.name == partition_col])
+def _write_whole(df: DataFrame, root: str, table: str, schema: T.StructType) -> None:
+    writer = DayWriter(df.sparkSession, root)
+    writer.write(table, df.select(*schema.names))
+    writer.publish()
 
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The sessions table, with ``day`` recovered from the partition folders."""
-    return (spark.read.schema(_partitioned_schema(SESSIONS, "day"))
-            .parquet(sessions_path(root))
-            .select(*[f.name for f in SESSIONS.fields]))
+    return read_days(spark, root, SESSIONS_TABLE, SESSIONS)
 
 
 def read_model_daily(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
@@ -128,13 +112,11 @@ def read_model_daily(spark: SparkSession, root: str, snapshot: str | None = None
     """
     if snapshot is not None:
         return type_model_daily(spark.read.parquet(snapshot))
-    df = spark.read.schema(_partitioned_schema(MODEL_DAILY, "day")).parquet(model_daily_path(root))
-    return type_model_daily(df)
+    return read_days(spark, root, MODEL_DAILY_TABLE, MODEL_DAILY)
 
 
 __all__ = [
-    "LANDED_SCHEMAS", "PROMPTS", "REJECTS", "RESPONSES", "by_partition", "landed_path",
-    "path_exists",
-    "model_daily_path", "read_landed", "read_model_daily", "read_sessions",
-    "replace_partitioned", "sessions_path", "write_landed", "write_model_daily", "write_sessions",
+    "LANDED_SCHEMAS", "MODEL_DAILY_TABLE", "PROMPTS", "REJECTS", "RESPONSES", "SESSIONS_TABLE", "by_partition",
+    "landed_path", "path_exists", "read_landed", "read_model_daily", "read_sessions", "write_landed",
+    "write_model_daily", "write_sessions",
 ]

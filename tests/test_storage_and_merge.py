@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from promptmeter.schemas import LANDED_PROMPT, LANDED_REJECT, LANDED_RESPONSE
 from promptmeter.operators.contracts import classify_feed
 from promptmeter.plans.end_to_end import feed_to_gold, ingest_and_merge
 from promptmeter.plans.ingest import run_ingest
-from promptmeter.plans.refresh import refresh_tables
+from promptmeter.plans.refresh import join_columns, refresh_tables
 from promptmeter.plans.upsert import merge_increment
+from promptmeter.sources.days import DayWriter, replaced_folders
+from promptmeter.sources.history import read_history, rows_of_ids, write_history
 from promptmeter.sources.landed import (
-    PROMPTS, REJECTS, RESPONSES, model_daily_path, read_landed, read_model_daily, read_sessions)
+    PROMPTS, REJECTS, RESPONSES, read_landed, read_model_daily, read_sessions)
 from promptmeter.sources.tables import read_feed, read_prompt_log, read_response_log
 
 P_SCHEMA = "prompt_id string, user_id string, team string, model string, ts string"
@@ -58,13 +61,80 @@ def test_refresh_is_repeatable_and_leaves_no_stale_day(spark, run_dir):
     assert [r.day for r in read_sessions(spark, run_dir).collect()] == [dt.date(2024, 1, 2)]
 
 
+def _day_files(table, day):
+    """The files that hold a day of a table."""
+    return sorted(f for f in table.inputFiles() if f"day={day}" in f)
+
+
+def test_readers_see_all_changed_days_of_both_tables_at_once(spark, run_dir, monkeypatch):
+    prompts = spark.createDataFrame([(i, "u", "t", "m", f"2024-01-0{d}T10:00:00Z") for i, d in zip("abc", (1, 2, 2))], P_SCHEMA)
+    none = spark.createDataFrame([], R_SCHEMA)
+    # Two requests move to a later day; the first day loses its only one.
+    late = spark.createDataFrame([(i, "2024-01-05T10:00:01Z", 5, 1, 1, 0.1, 200) for i in "ab"], R_SCHEMA)
+    refresh_tables(spark, prompts, none, run_dir)
+
+    def seen():
+        sessions = Counter(str(r.day) for r in read_sessions(spark, run_dir).collect())
+        assert sessions == {str(r.day): r.requests for r in read_model_daily(spark, run_dir).collect()}
+        return sessions
+
+    before, states = seen(), []
+    assert before == {"2024-01-01": 1, "2024-01-02": 2}
+    opened = read_sessions(spark, run_dir)
+    write = DayWriter.write
+
+    def write_and_look(self, *args):
+        stored = write(self, *args)
+        states.append(seen())
+        return stored
+
+    monkeypatch.setattr(DayWriter, "write", write_and_look)
+    merge_increment(spark, prompts, none, prompts.limit(0), late, run_dir)
+    assert states == [before, before]
+    assert seen() == {"2024-01-02": 1, "2024-01-05": 2}
+    # A reader that began earlier can finish: what it reads is still there.
+    assert opened.count() == 3
+    gone = replaced_folders(spark, run_dir)
+    assert len(gone) == 4 and all(os.path.isdir(f.removeprefix('file:')) for f in gone)
+
+    def fail(self):
+        raise RuntimeError("simulated failure before the new days count")
+
+    monkeypatch.setattr(DayWriter, "publish", fail)
+    with pytest.raises(RuntimeError):
+        refresh_tables(spark, prompts.limit(0), none, run_dir)
+    assert seen() == {"2024-01-02": 1, "2024-01-05": 2}
+
+
+def test_a_merge_reads_only_the_buckets_of_its_ids(spark, data_dir, run_dir):
+    root = f"{data_dir}/odd"
+    tables = dict(zip((PROMPTS, RESPONSES), join_columns(read_prompt_log(spark, root), read_response_log(spark, root))))
+    for kind, rows in tables.items():
+        write_history(rows, f"{run_dir}/{kind}")
+    history = {kind: read_history(spark, f"{run_dir}/{kind}", rows.schema) for kind, rows in tables.items()}
+    ids = tables[RESPONSES].select("prompt_id").distinct().orderBy("prompt_id").limit(3).checkpoint()
+    found = rows_of_ids(history[PROMPTS], ids)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan
+    assert "PushedFilters: [In(prompt_id" in plan
+    assert sorted(map(str, found.collect())) == sorted(map(str, tables[PROMPTS].join(ids, "prompt_id", "left_semi").select(
+        found.columns).collect()))
+
+    new_p = tables[PROMPTS].join(ids, "prompt_id", "left_semi").select(tables[PROMPTS].columns)
+    new_r = tables[RESPONSES].join(ids, "prompt_id", "left_semi").select(tables[RESPONSES].columns)
+    refresh_tables(spark, *tables.values(), f"{run_dir}/merged")
+    merge_increment(spark, *history.values(), new_p, new_r, f"{run_dir}/merged")
+    scratch = refresh_tables(spark, tables[PROMPTS].unionByName(new_p), tables[RESPONSES].unionByName(new_r), f"{run_dir}/scratch")
+    assert _metrics(read_model_daily(spark, f"{run_dir}/merged")) == _metrics(scratch)
+
+
 def test_merge_moves_a_late_response_and_empties_a_day(spark, run_dir):
     old_p = spark.createDataFrame([("a", "u", "t", "m", "2024-01-01T23:00:00Z"),
                                    ("b", "u", "t", "m", "2024-01-03T10:00:00Z")], P_SCHEMA)
     old_r = spark.createDataFrame([("b", "2024-01-03T10:00:01Z", 5, 1, 1, 0.1, 200),
                                    ("c", "2024-01-04T10:00:01Z", 7, 1, 1, 0.2, 200)], R_SCHEMA)
     refresh_tables(spark, old_p, old_r, run_dir)
-    untouched = os.listdir(f"{model_daily_path(run_dir)}/day=2024-01-03")
+    untouched = _day_files(read_model_daily(spark, run_dir), "2024-01-03")
     new_p = spark.createDataFrame([("c", "u", "t", "m", "2024-01-04T10:00:00Z")], P_SCHEMA)
     new_r = spark.createDataFrame([("a", "2024-01-02T00:00:05Z", 9, 1, 1, 0.3, 500)], R_SCHEMA)
     report = merge_increment(spark, old_p, old_r, new_p, new_r, run_dir)
@@ -75,7 +145,7 @@ def test_merge_moves_a_late_response_and_empties_a_day(spark, run_dir):
                              f"{run_dir}/scratch")
     assert _metrics(merged) == _metrics(scratch)
     assert dt.date(2024, 1, 1) not in {r.day for r in merged.collect()}
-    assert os.listdir(f"{model_daily_path(run_dir)}/day=2024-01-03") == untouched
+    assert untouched and _day_files(read_model_daily(spark, run_dir), "2024-01-03") == untouched
     no_change = merge_increment(spark, old_p, old_r, new_p.limit(0), new_r.limit(0), run_dir)
     assert no_change.touched_ids == 0 and _metrics(read_model_daily(spark, run_dir)) == _metrics(scratch)
 
@@ -183,7 +253,7 @@ def test_merge_keeps_the_files_of_a_day_whose_rows_stay(spark, run_dir):
     first = spark.createDataFrame([("a", "2024-01-01T10:00:01Z", 5, 1, 1, 0.1, 500)], R_SCHEMA)
     retry = spark.createDataFrame([("a", "2024-01-03T10:00:01Z", 7, 1, 1, 0.1, 200)], R_SCHEMA)
     refresh_tables(spark, prompts, first, run_dir)
-    files = lambda: [os.listdir(f"{run_dir}/{t}/day=2024-01-01") for t in ("silver/sessions", "gold/model_daily")]
+    files = lambda: [_day_files(read(spark, run_dir), "2024-01-01") for read in (read_sessions, read_model_daily)]
     before = files()
     report = merge_increment(spark, prompts, first, prompts.limit(0), retry, run_dir)
     assert report.changed_days == (dt.date(2024, 1, 3),)
