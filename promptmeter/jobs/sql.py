@@ -445,3 +445,60 @@ kept AS (
 )
 SELECT kind, prompt_id, ts, prompt, landed[1] AS date, landed[2] AS hour, copies FROM kept
 """
+
+MODEL_OUTAGES_SQL = f"""
+WITH {SESSIONS_CTE},
+hours AS (
+  SELECT model, date_trunc('hour', coalesce(response_ts, prompt_ts)) AS hour, count(*) AS requests,
+         count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS errors
+  FROM sessions WHERE coalesce(response_ts, prompt_ts) IS NOT NULL GROUP BY ALL
+),
+bad AS (SELECT * FROM hours WHERE requests >= 5 AND 2 * errors >= requests),
+begun AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM bad b WHERE b.model = a.model AND b.hour = a.hour - INTERVAL 1 HOUR) AS first
+  FROM bad a
+),
+numbered AS (SELECT *, sum(first::INT) OVER (PARTITION BY model ORDER BY hour) AS outage FROM begun)
+SELECT model, min(hour) AS started_at, max(hour) + INTERVAL 1 HOUR AS ended_at,
+       CAST(sum(requests) AS BIGINT) AS requests, CAST(sum(errors) AS BIGINT) AS errors
+FROM numbered GROUP BY model, outage
+"""
+
+COST_AUDIT_SQL = f"""
+WITH dated AS (SELECT *, CAST({event_time('ts')} AS DATE) AS day FROM response_log),
+priced AS (
+  SELECT day, model, total_cost_usd AS recorded,
+         round(CAST(tokens_in + tokens_out AS DECIMAL(18, 0)) * (
+           SELECT CAST(max_by(price_per_1k, valid_from) AS DECIMAL(12, 5)) FROM price_list p
+           WHERE p.model = d.model AND p.valid_from <= d.day) * CAST(0.001 AS DECIMAL(4, 3)), 5) AS listed
+  FROM dated d
+)
+SELECT day, model, count(*) AS responses, count(*) - count(listed) AS unpriced,
+       count(*) FILTER (WHERE abs(CAST(listed AS DOUBLE) - recorded) > 0.000015) AS deviating,
+       CAST(coalesce(sum(listed), 0) AS DOUBLE) AS list_cost_usd,
+       coalesce(sum(recorded) FILTER (WHERE listed IS NOT NULL), 0.0) AS recorded_cost_usd
+FROM priced GROUP BY day, model
+"""
+
+# Every cutoff is refreshed from scratch with what had landed by then.
+DAY_SETTLEMENT_SQL = f"""
+WITH {SESSIONS_CTE},
+final AS (
+  SELECT day, count(*) AS final_requests, sum(coalesce(total_cost_usd, 0.0)) AS final_cost_usd
+  FROM sessions WHERE day IS NOT NULL GROUP BY day
+),
+lags AS (SELECT day, lag_days, day + lag_days AS cutoff FROM final, (SELECT unnest([0, 1, 3, 7, 14]) AS lag_days)),
+then_joined AS (
+  SELECT c.cutoff, CAST(coalesce({event_time('r.ts')}, {event_time('p.ts')}) AS DATE) AS day, r.http_status, r.total_cost_usd
+  FROM (SELECT DISTINCT cutoff FROM lags) c JOIN prompt_log p ON p.date <= c.cutoff
+  LEFT JOIN response_log r ON p.prompt_id = r.prompt_id AND r.date <= c.cutoff
+),
+then_daily AS (
+  SELECT cutoff, day, count(*) AS requests, count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS errors,
+         sum(coalesce(total_cost_usd, 0.0)) AS total_cost_usd
+  FROM then_joined GROUP BY cutoff, day
+)
+SELECT day, lag_days, coalesce(requests, 0) AS requests, coalesce(errors, 0) AS errors,
+       coalesce(total_cost_usd, 0.0) AS total_cost_usd, final_requests, final_cost_usd
+FROM lags JOIN final USING (day) LEFT JOIN then_daily USING (cutoff, day)
+"""

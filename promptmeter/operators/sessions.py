@@ -19,7 +19,7 @@ exactly the plain left join, whatever the number of buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.functions.time import activity_day, parse_event_time
@@ -35,18 +35,18 @@ HOT_KEY_ROWS = 10_000
 BROADCAST_BYTES = 8 << 20
 
 
-def prompt_side(prompts: DataFrame) -> DataFrame:
-    """Columns the join takes from prompts: id, user, team, model, prompt time."""
+def prompt_side(prompts: DataFrame, *more: Column) -> DataFrame:
+    """Columns the join takes from prompts: id, user, team, model, prompt time and ``more``."""
     return prompts.select(
         "prompt_id", "user_id", "team", "model",
-        parse_event_time(F.col("ts")).alias("prompt_ts"))
+        parse_event_time(F.col("ts")).alias("prompt_ts"), *more)
 
 
-def response_side(responses: DataFrame) -> DataFrame:
-    """Columns the join takes from responses: id, response time and metrics."""
+def response_side(responses: DataFrame, *more: Column) -> DataFrame:
+    """Columns the join takes from responses: id, response time, metrics and ``more``."""
     return responses.select(
         "prompt_id", parse_event_time(F.col("ts")).alias("response_ts"),
-        *[F.col(c) for c in RESPONSE_METRICS])
+        *[F.col(c) for c in RESPONSE_METRICS], *more)
 
 
 def hot_ids(responses: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
@@ -78,30 +78,34 @@ def join_sessions(prompts: DataFrame, responses: DataFrame,
     of the response time, else of the prompt time. ``hot_key_rows=None``
     turns the salting of hot ids off.
     """
-    p, r = prompt_side(prompts), response_side(responses)
-    hot = None if hot_key_rows is None else hot_ids(responses, hot_key_rows)
-    if hot is None:
-        joined = p.join(r, "prompt_id", "left")
-    else:
-        is_hot = F.col("_buckets").isNotNull()
-        # Drawn on the rows as they are read, before any shuffle, so a retried
-        # task draws the same numbers again.
-        drawn = r.withColumn("_draw", F.rand(17)).join(hot, "prompt_id", "left")
-        bucket = F.floor(F.col("_draw") * F.col("_buckets")).cast("int")
-        r = drawn.select(*r.columns, F.when(is_hot, bucket).otherwise(F.lit(0)).alias("_salt"),
-                         F.lit(True).alias("_answered"))
-        every_bucket = F.sequence(F.lit(0), F.col("_buckets") - 1)
-        p = (p.join(hot, "prompt_id", "left")
-             .select(*p.columns, is_hot.alias("_hot"),
-                     F.explode(F.when(is_hot, every_bucket).otherwise(F.array(F.lit(0))))
-                     .alias("_salt")))
-        joined = (p.join(r, ["prompt_id", "_salt"], "left")
-                  .where(~(F.col("_hot") & F.col("_answered").isNull()))
-                  .drop("_salt", "_hot", "_answered"))
+    joined = join_by_id(prompt_side(prompts), response_side(responses), hot_key_rows)
     return project_sessions(
         joined.withColumn("day", activity_day(F.col("response_ts"), F.col("prompt_ts"))))
 
 
+def join_by_id(p: DataFrame, r: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """The left join of two sides (see :func:`prompt_side`, :func:`response_side`)
+    with the salting of :func:`join_sessions`."""
+    hot = None if hot_key_rows is None else hot_ids(r, hot_key_rows)
+    if hot is None:
+        return p.join(r, "prompt_id", "left")
+    is_hot = F.col("_buckets").isNotNull()
+    # Drawn on the rows as they are read, before any shuffle, so a retried
+    # task draws the same numbers again.
+    drawn = r.withColumn("_draw", F.rand(17)).join(hot, "prompt_id", "left")
+    bucket = F.floor(F.col("_draw") * F.col("_buckets")).cast("int")
+    r = drawn.select(*r.columns, F.when(is_hot, bucket).otherwise(F.lit(0)).alias("_salt"),
+                     F.lit(True).alias("_answered"))
+    every_bucket = F.sequence(F.lit(0), F.col("_buckets") - 1)
+    p = (p.join(hot, "prompt_id", "left")
+         .select(*p.columns, is_hot.alias("_hot"),
+                 F.explode(F.when(is_hot, every_bucket).otherwise(F.array(F.lit(0))))
+                 .alias("_salt")))
+    return (p.join(r, ["prompt_id", "_salt"], "left")
+            .where(~(F.col("_hot") & F.col("_answered").isNull()))
+            .drop("_salt", "_hot", "_answered"))
+
+
 def project_sessions(joined: DataFrame) -> DataFrame:
     """The eleven session columns plus ``day``, in table order: id, user, team
     and model of the prompt; times of both sides; the response's metrics."""
