@@ -1,8 +1,11 @@
 """Clean landed tables: erase users, redact late, drop replayed copies.
 
-Both jobs write new tables under ``out_root`` and leave their input alone, so
-a failed run harms nothing. Point readers at the new tables, then delete the
-old ones: only then is erased data gone.
+:func:`erase_in_place` changes tables that ingest keeps landing in, and rewrites only
+the files and days that hold erased rows. The other jobs take any landed tables,
+write new ones under ``out_root`` and leave their input alone; point readers at the
+new tables, then delete the old ones. Either way nothing is deleted here: erased
+data is gone when the replaced files are, which ``sources.copies.replaced_files``
+and ``sources.days.replaced_folders`` name.
 """
 
 from __future__ import annotations
@@ -15,8 +18,11 @@ from pyspark.sql import types as T
 
 from promptmeter.functions.redaction import redact_text
 from promptmeter.plans.refresh import refresh_tables
+from promptmeter.plans.upsert import replace_sessions, sessions_of_ids
 from promptmeter.runtime import shared_dir
-from promptmeter.sources.landed import PROMPTS, RESPONSES, by_partition, read_landed, write_landed
+from promptmeter.sources.copies import current_files, read_files, replace_files
+from promptmeter.sources.landed import (
+    LANDED_SCHEMAS, PROMPTS, RESPONSES, by_partition, copies_path, landed_path, read_landed, write_landed)
 
 ARRIVAL = ["date", "hour"]
 
@@ -55,6 +61,39 @@ def erase_users(spark: SparkSession, prompts: DataFrame, responses: DataFrame, u
     return landed
 
 
+def erase_in_place(spark: SparkSession, root: str, user_ids: Sequence[str]) -> tuple:
+    """Erase users from the landed tables under ``root`` and from the sessions and the
+    daily model table there; returns the days that changed.
+
+    Every step finds its rows by those still landed, prompts last, so a run that
+    failed can be repeated. A second run changes nothing.
+    """
+    kinds = (PROMPTS, RESPONSES)
+    place = {kind: (landed_path(root, kind), copies_path(root, kind), LANDED_SCHEMAS[kind]) for kind in kinds}
+    files = {kind: current_files(spark, *place[kind]) for kind in kinds}
+    prompts, responses = (read_files(spark, files[kind], place[kind][2]).select("prompt_id", "user_id", "file") for kind in kinds)
+    shared_dir(spark)
+    listed = F.col("user_id").isin(list(user_ids))
+    erased = prompts.where(listed).checkpoint()
+    answers = responses.join(erased.select("prompt_id", F.lit(True).alias("_erased")).distinct(), "prompt_id", "left")
+    gone = dict(zip(kinds, (erased, answers.where(listed | F.col("_erased")).checkpoint())))
+    touched = gone[PROMPTS].select("prompt_id").union(gone[RESPONSES].select("prompt_id")).where(
+        "prompt_id is not null").distinct().checkpoint()
+    if all(rows.isEmpty() for rows in gone.values()):
+        return ()
+    kept = without_users(*(read_landed(spark, root, kind) for kind in kinds), user_ids)
+    days = replace_sessions(spark, root, touched, sessions_of_ids(*kept, touched).checkpoint())
+    for kind in reversed(kinds):
+        names = [r["file"] for r in gone[kind].select("file").distinct().collect()]
+        if names:
+            rows = read_files(spark, files[kind], place[kind][2], names).drop("file").where(
+                ~F.coalesce(listed, F.lit(False)))
+            if kind == RESPONSES:
+                rows = rows.join(erased.select("prompt_id").distinct(), "prompt_id", "left_anti").select(*rows.columns)
+            replace_files(spark, place[kind][1], names, by_partition(rows, *ARRIVAL))
+    return days
+
+
 def first_copies(rows: DataFrame) -> DataFrame:
     """One row per event: rows that differ only in when they landed are copies,
     and the one that landed first stays. ``copies`` counts the rows it stands for.

@@ -1,31 +1,22 @@
 """Compaction of a landed table: many small files to few large ones.
 
 Ingest writes small files often. Compaction copies the rows of closed arrival
-hours into few large files beside the table, and then records which of the
-table's files the copy stands for. The table itself is never touched:
-
-* readers (:func:`read_compacted`) take the finished copies and every file of
-  the table that no copy stands for. They see each row once before, during and
-  after a compaction, also when ingest appends to an old hour meanwhile;
-* a copy counts from the moment its one-row mark is written, after its rows
-  and file names, so a run that fails leaves nothing that readers see;
-* tables landed by batch ingest and tables written by a streaming file sink
-  are treated alike, as the sink's own file log stays valid.
-
-Run one compaction of a table at a time; two at once could copy the same files.
+hours into few large files beside the table, which stand for the small ones from
+then on (see ``sources.copies``). The table itself is never touched, so it may be
+one that a streaming file sink writes, and rows that land meanwhile are never lost.
+:func:`promptmeter.sources.landed.read_landed` reads the large files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptmeter.sources.landed import by_partition, path_exists
+from promptmeter.sources.copies import current_files, read_current, read_files, replace_files
+from promptmeter.sources.landed import by_partition
 
 
 def closed_partitions(closed_before: dt.datetime) -> Column:
@@ -40,68 +31,25 @@ def partition_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _finished_runs(spark: SparkSession, compacted: str) -> list[str]:
-    """Names of the finished compactions, one for each run of the job."""
-    marks = f"{compacted}/done"
-    if not path_exists(spark, marks):
-        return []
-    return [r["run"] for r in spark.read.schema("run string").parquet(marks).collect()]
-
-
-def _not_copied(spark: SparkSession, path: str, compacted: str, schema: T.StructType,
-                runs: list[str]) -> DataFrame:
-    """Rows in those files of the table that none of ``runs`` stands for.
-
-    Only file names reach the driver, whose file listing holds them anyway;
-    copied files are not opened. A name is known by its date, hour and file part.
-    """
-    table = spark.read.schema(schema).parquet(path)
-    if not runs:
-        return table
-    names = spark.read.schema("file string").parquet(*[f"{compacted}/replaced/{r}" for r in runs])
-    copied = {r["file"] for r in names.collect()}
-    files = [f for f in map(unquote, table.inputFiles())
-             if "/".join(f.split("/")[-3:]) not in copied]
-    if not files:
-        return table.where(F.lit(False))
-    return spark.read.schema(schema).option("basePath", path).parquet(*files)
-
-
 def compact_landed(spark: SparkSession, path: str, compacted: str, schema: T.StructType,
-                   closed_before: dt.datetime | None = None) -> DataFrame:
+                   closed_before: dt.datetime | None = None, again: bool = False) -> DataFrame:
     """Copy the closed arrival hours of the landed table at ``path`` into few
     large files under ``compacted``, leaving out files copied before.
 
-    ``schema`` is the table's schema including ``date`` and ``hour``;
+    With ``again``, files copied before are merged too, for hours that rows kept
+    landing in. ``schema`` is the table's schema including ``date`` and ``hour``;
     ``closed_before`` defaults to the start of the current UTC hour. Returns
-    the rows copied by this run; read the table with :func:`read_compacted`.
+    the rows copied by this run.
     """
-    now = dt.datetime.now(dt.timezone.utc)
     if closed_before is None:
-        closed_before = now.replace(minute=0, second=0, microsecond=0)
-    runs = _finished_runs(spark, compacted)
-    # Both writes use this one listing, so the names recorded are the files copied.
-    closed = _not_copied(spark, path, compacted, schema, runs).where(
-        closed_partitions(closed_before))
-    run = f"run={now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    (closed.select(F.substring_index("_metadata.file_path", "/", -3).alias("file")).distinct()
-     .write.parquet(f"{compacted}/replaced/{run}"))
-    (by_partition(closed, "date", "hour").write.partitionBy("date", "hour")
-     .parquet(f"{compacted}/rows/{run}"))
-    (spark.createDataFrame([(run,)], "run string").coalesce(1)
-     .write.mode("append").parquet(f"{compacted}/done"))
-    return spark.read.schema(schema).parquet(f"{compacted}/rows/{run}")
+        closed_before = dt.datetime.now(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
+    files = current_files(spark, path, compacted, schema)
+    # Names and rows come from this one listing, so the names recorded are the files copied.
+    closed = read_files(spark, files if again else {path: files[path]}, schema).where(closed_partitions(closed_before))
+    names = [r["file"] for r in closed.select("file").distinct().collect()]
+    folder = replace_files(spark, compacted, names, by_partition(closed.drop("file"), "date", "hour"))
+    return spark.read.schema(schema).parquet(folder)
 
 
-def read_compacted(spark: SparkSession, path: str, compacted: str, schema: T.StructType
-                   ) -> DataFrame:
-    """The landed table at ``path`` seen through its compacted copies."""
-    # Marks are read before the table is listed: a copy finished in between is
-    # left out, and its files are read from the table.
-    runs = _finished_runs(spark, compacted)
-    rest = _not_copied(spark, path, compacted, schema, runs).select(*schema.names)
-    if not runs:
-        return rest
-    copies = (spark.read.schema(schema).option("basePath", f"{compacted}/rows")
-              .parquet(*[f"{compacted}/rows/{r}" for r in runs]))
-    return copies.select(*schema.names).unionByName(rest)
+#: The landed table seen through its copies.
+read_compacted = read_current

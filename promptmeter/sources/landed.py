@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from promptmeter.schemas import (
     LANDED_PROMPT, LANDED_REJECT, LANDED_RESPONSE, MODEL_DAILY, SESSIONS)
+from promptmeter.sources.copies import read_current
 from promptmeter.sources.days import DayWriter, read_days
 from promptmeter.sources.tables import type_model_daily
 
@@ -44,6 +45,11 @@ def landed_path(root: str, kind: str) -> str:
     return f"{root.rstrip('/')}/bronze/{kind}"
 
 
+def copies_path(root: str, kind: str) -> str:
+    """Folder of the rewritten files of the landed table ``kind``."""
+    return f"{root.rstrip('/')}/copies/{kind}"
+
+
 def write_landed(df: DataFrame, root: str, kind: str,
                  records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
     """Append rows to a landed table, partitioned by arrival date and hour.
@@ -64,11 +70,10 @@ def read_landed(spark: SparkSession, root: str, kind: str, schema: T.StructType
     """All rows of a landed table, with ``date`` and ``hour`` recovered from paths.
 
     The table's declared schema is used unless another is given, so the read
-    skips inference and keeps ``hour`` as two-digit text.
+    skips inference and keeps ``hour`` as two-digit text. Files that compaction
+    or erasure replaced aren't opened.
     """
-    return (spark.read.option("basePath", landed_path(root, kind))
-            .schema(schema or LANDED_SCHEMAS[kind])
-            .parquet(landed_path(root, kind)))
+    return read_current(spark, landed_path(root, kind), copies_path(root, kind), schema or LANDED_SCHEMAS[kind])
 
 
 def by_partition(df: DataFrame, *partition_cols: str) -> DataFrame:
@@ -117,6 +122,6 @@ def read_model_daily(spark: SparkSession, root: str, snapshot: str | None = None
 
 __all__ = [
     "LANDED_SCHEMAS", "MODEL_DAILY_TABLE", "PROMPTS", "REJECTS", "RESPONSES", "SESSIONS_TABLE", "by_partition",
-    "landed_path", "path_exists", "read_landed", "read_model_daily", "read_sessions", "write_landed",
+    "copies_path", "landed_path", "path_exists", "read_landed", "read_model_daily", "read_sessions", "write_landed",
     "write_model_daily", "write_sessions",
 ]
