@@ -16,14 +16,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+#: Whether Spark deletes a query's shuffle files as soon as it ends.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def checkpointed(df: DataFrame, free: bool = False) -> DataFrame:
     """``df`` stored in the cluster's shared checkpoint folder.
 
     Later steps read the stored rows, so nothing is computed twice and a lost
-    executor costs a reread, not the whole lineage.
+    executor costs a reread, not the whole lineage. With ``free``, the shuffle files
+    behind it go at once, not when Spark's driver next collects garbage; take it where
+    a large shuffle leaves few rows.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_dir(spark)
+    if not free:
+        return df.checkpoint()
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        # The setting holds for queries planned from here on.
+        return df.select("*").checkpoint()
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def let(value: Column, body) -> Column:

@@ -187,7 +187,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")))
     order = texts.mapInArrow(keep, _SUFFIX).repartition("prefix").sortWithinPartitions(
         *names)
-    found = checkpointed(order.mapInArrow(compare, f"{LINK_SCHEMA}, passage long"))
+    found = checkpointed(order.mapInArrow(compare, f"{LINK_SCHEMA}, passage long"), free=True)
     left_open = found.where("passage is not null").select("passage", "a", "a_from")
     further = left_open.repartition("passage").sortWithinPartitions("passage", "a", "a_from").mapInArrow(
         meet, LINK_SCHEMA)
