@@ -20,6 +20,8 @@ number; ``flags`` is a JSON object.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,10 +91,11 @@ def _decode_reasons(value: Column, doc: Column) -> list[Column]:
     ]
 
 
-def prompt_reasons(value: Column, doc: Column) -> Column:
-    """Every prompt rule the message breaks; empty when it is a valid prompt."""
+def prompt_reasons(value: Column, doc: Column, given: Sequence[str] = ()) -> Column:
+    """Every prompt rule the message breaks; empty when it is a valid prompt.
+    Required strings named in ``given`` come from elsewhere and aren't checked."""
     checks = _decode_reasons(value, doc)
-    required = [f for f in PROMPT_FIELDS if f != "prompt"]
+    required = [f for f in PROMPT_FIELDS if f != "prompt" and f not in given]
     checks += [F.when(doc.isNotNull(), _string_reason(doc, f)) for f in required]
     checks.append(F.when(~variant_string(doc, "event_type").contains("prompt"),
                          F.lit("event_type does not contain 'prompt'")))
@@ -103,10 +106,11 @@ def prompt_reasons(value: Column, doc: Column) -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def response_reasons(value: Column, doc: Column) -> Column:
-    """Every response rule the message breaks; empty when it is valid."""
+def response_reasons(value: Column, doc: Column, given: Sequence[str] = ()) -> Column:
+    """Every response rule the message breaks; empty when it is valid.
+    Required strings named in ``given`` come from elsewhere and aren't checked."""
     checks = _decode_reasons(value, doc)
-    checks += [F.when(doc.isNotNull(), _string_reason(doc, f)) for f in RESPONSE_FIELDS[:6]]
+    checks += [F.when(doc.isNotNull(), _string_reason(doc, f)) for f in RESPONSE_FIELDS[:6] if f not in given]
     checks.append(F.when(~variant_string(doc, "event_type").contains("response"),
                          F.lit("event_type does not contain 'response'")))
     for field in RESPONSE_INTEGRAL_FIELDS:
@@ -127,6 +131,25 @@ def _extra(fields: Column, declared: list[str]) -> Column:
     return F.when(F.cardinality(undeclared) > 0, undeclared)
 
 
+def event_fields(doc: Column, fields: Column, valid: Column, as_prompt: Column,
+                 as_response: Column) -> list[Column]:
+    """The typed fields of both event kinds, null where they don't apply.
+    Prompt texts are redacted; ``raw_prompt`` keeps the text as sent."""
+    raw_prompt = F.coalesce(variant_string(doc, "prompt"), F.lit(""))
+    flags = render_json_nulls(F.from_json(fields.getItem("flags"), TEXT_MAP))
+    return [
+        *[F.when(valid, variant_string(doc, name)).alias(name) for name in RESPONSE_FIELDS[:6]],
+        F.when(as_prompt, redact_text(raw_prompt)).alias("prompt"),
+        F.when(as_prompt, raw_prompt).alias("raw_prompt"),
+        F.when(as_prompt, variant_string(doc, "prompt_hash")).alias("prompt_hash"),
+        *[F.when(as_response, _integral(doc, name)).alias(name) for name in RESPONSE_INTEGRAL_FIELDS],
+        F.when(as_response, _number(doc, "total_cost_usd")).alias("total_cost_usd"),
+        F.when(as_response, flags).alias("flags"),
+        F.when(as_prompt, _extra(fields, PROMPT_FIELDS))
+        .when(as_response, _extra(fields, RESPONSE_FIELDS)).alias("extra"),
+    ]
+
+
 def classify_feed(feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC,
                   landed_at: Column | None = None) -> DataFrame:
     """Decide the fate of every feed record.
@@ -154,23 +177,10 @@ def classify_feed(feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC,
     as_prompt = accepted & is_prompt_topic
     as_response = accepted & ~is_prompt_topic
 
-    def string_field(name: str) -> Column:
-        return F.when(accepted, variant_string(doc, name)).alias(name)
-
-    raw_prompt = F.coalesce(variant_string(doc, "prompt"), F.lit(""))
-    flags = render_json_nulls(F.from_json(fields.getItem("flags"), TEXT_MAP))
     return staged.select(
         "topic", "partition", "offset", kind.alias("kind"),
         F.when(~accepted, F.col("reasons")).alias("reasons"),
-        *[string_field(name) for name in RESPONSE_FIELDS[:6]],
-        F.when(as_prompt, redact_text(raw_prompt)).alias("prompt"),
-        F.when(as_prompt, raw_prompt).alias("raw_prompt"),
-        F.when(as_prompt, variant_string(doc, "prompt_hash")).alias("prompt_hash"),
-        *[F.when(as_response, _integral(doc, name)).alias(name) for name in RESPONSE_INTEGRAL_FIELDS],
-        F.when(as_response, _number(doc, "total_cost_usd")).alias("total_cost_usd"),
-        F.when(as_response, flags).alias("flags"),
-        F.when(as_prompt, _extra(fields, PROMPT_FIELDS))
-        .when(as_response, _extra(fields, RESPONSE_FIELDS)).alias("extra"),
+        *event_fields(doc, fields, accepted, as_prompt, as_response),
         F.when(~accepted, redact_text(F.make_valid_utf8(value_text(value)))).alias("payload"),
         "date", "hour",
     )
@@ -205,6 +215,6 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
 
 __all__ = [
     "PROMPT", "PROMPT_COLUMNS", "REJECT", "RESPONSE", "RESPONSE_COLUMNS", "accepted_prompts",
-    "accepted_responses", "classify_feed", "ingest_counts", "prompt_reasons", "rejected_events",
+    "accepted_responses", "classify_feed", "event_fields", "ingest_counts", "prompt_reasons", "rejected_events",
     "response_reasons", "value_text",
 ]
