@@ -16,6 +16,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` for a working column, with underscores added while ``df`` has one so called."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 #: Whether Spark deletes a query's shuffle files as soon as it ends.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

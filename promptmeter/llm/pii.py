@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promptmeter.llm.common import checkpointed, let, read_table
+from promptmeter.llm.common import checkpointed, let, read_table, unused_name
 from promptmeter.sources.tables import spread
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -157,9 +157,11 @@ def personal_spans(docs: DataFrame, text_col: str, keys: list[str]) -> DataFrame
         *keys, "kind", "start", "end")
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows that repeat an id are told apart by their texts."""
-    return docs.withColumns({"_key": F.xxhash64(id_col, text_col), "_key2": F.hash(text_col)})
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, list[str]]:
+    """``docs`` with two key columns, and their names. Rows that repeat an id are
+    told apart by their texts."""
+    keys = [unused_name(docs, "_key"), unused_name(docs, "_key2")]
+    return docs.withColumns(dict(zip(keys, [F.xxhash64(id_col, text_col), F.hash(text_col)]))), keys
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,8 +170,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Spans are ordered by kind as in ``KINDS``, then by start. Null and empty
     texts have none. Rows equal in id and text get equal spans.
     """
-    keys = ["_key", "_key2"]
-    rows = _keyed(docs.select(id_col, text_col), id_col, text_col)
+    rows, keys = _keyed(docs.select(id_col, text_col), id_col, text_col)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order")
     found = personal_spans(spread(rows), text_col, keys).groupBy(*keys).agg(
         F.array_sort(F.collect_set(F.struct(order, "start", "end", "kind"))).alias("spans"))
@@ -181,21 +182,22 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def redact_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every personal span of ``text_col`` replaced by its kind in
-    square brackets; overlapping spans are replaced together."""
-    keys = ["_key", "_key2"]
-    rows = _keyed(docs, id_col, text_col)
+    square brackets; overlapping spans are replaced together. All other columns
+    stay as they are, whatever their names."""
+    rows, keys = _keyed(docs, id_col, text_col)
+    listed = unused_name(docs, "_spans")
     earlier = Window.partitionBy(*keys).orderBy("start", "end", "kind").rowsBetween(
         Window.unboundedPreceding, -1)
     spans = (personal_spans(spread(rows), text_col, keys).distinct()
              .withColumn("kept", F.coalesce(F.max("end").over(earlier), F.lit(0)))
              .where(F.col("end") > F.col("kept")).groupBy(*keys)
-             .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "kept"))).alias("_spans")))
+             .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "kept"))).alias(listed)))
     text = F.col(text_col)
-    pieces = F.transform("_spans", lambda s: F.concat(
+    pieces = F.transform(listed, lambda s: F.concat(
         F.substr(text, s["kept"].cast("int") + 1, F.greatest(s["start"] - s["kept"], F.lit(0)).cast("int")),
         F.lit("["), F.upper(s["kind"]), F.lit("]")))
-    rest = F.substr(text, F.element_at("_spans", -1)["end"].cast("int") + 1)
-    redacted = F.when(F.col("_spans").isNull(), text).otherwise(
+    rest = F.substr(text, F.element_at(listed, -1)["end"].cast("int") + 1)
+    redacted = F.when(F.col(listed).isNull(), text).otherwise(
         F.concat(F.array_join(pieces, ""), rest))
     return rows.join(spans, keys, "left").withColumn(text_col, redacted).select(*docs.columns)
 

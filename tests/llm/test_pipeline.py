@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run, tokenize
 from promptmeter.llm.bpe import Tokenizer, default_tokenizer, read_definition
@@ -52,3 +53,18 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, tables):
     for name, stage in STAGES[:-1]:
         assert stage(spark, docs, tables).schema.names == docs.schema.names, name
         assert stage(spark, docs, tables).count() == 0
+
+
+def test_stages_leave_other_columns_alone(spark, tables):
+    names = ["_row", "_key", "_toxicity", "_ids", "_decoded", "component_id", "contaminated", "token_ids"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id < 40 or doc_id = 202")
+    docs = docs.dropDuplicates(["doc_id"]).withColumns({name: F.lit(name) for name in names})
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, docs, tables)
+        assert kept.schema.names == docs.schema.names, name
+        assert kept.select(names).distinct().collect() == [tuple(names)], name
+    # The last stage brings its own token ids.
+    rows = tokenize(spark, docs, tables)
+    assert rows.select(names[:-1]).distinct().collect() == [tuple(names[:-1])]
+    assert rows.columns.count("token_ids") == 1 and rows.where("token_ids = 'token_ids'").count() == 0
+    assert tokenize(spark, docs.limit(0), tables).count() == 0
