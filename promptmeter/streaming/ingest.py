@@ -16,17 +16,20 @@ hour), whatever their event time: late events are never dropped.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promptmeter.operators.contracts import classify_feed
 from promptmeter.plans.ingest import SINKS
-from promptmeter.schemas import PROMPTS_TOPIC
-from promptmeter.sources.landed import DEFAULT_RECORDS_PER_FILE, PROMPTS, REJECTS, landed_path
+from promptmeter.schemas import FEED, PROMPTS_TOPIC
+from promptmeter.sources.feed import read_envelope_stream
+from promptmeter.sources.landed import DEFAULT_RECORDS_PER_FILE, PROMPTS, REJECTS, RESPONSES, landed_path
 
 
 @dataclass
@@ -75,13 +78,15 @@ def records_for(kind: str, feed: DataFrame, prompts_topic: str = PROMPTS_TOPIC)
 
 
 def start_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: str,
-                 prompts_topic: str = PROMPTS_TOPIC, available_now: bool = False) -> IngestStreams:
-    """Start landing a feed stream under ``landing_root``.
+                 prompts_topic: str = PROMPTS_TOPIC, available_now: bool = False,
+                 kinds: Sequence[str] = (PROMPTS, RESPONSES, REJECTS)) -> IngestStreams:
+    """Start landing a feed stream in the tables ``kinds`` under ``landing_root``.
 
     The source decides when a micro-batch starts: Kafka once enough records
     wait or the oldest has waited long enough (see
     :func:`promptmeter.sources.feed.read_kafka_stream`), a folder once it has
-    new files. Each micro-batch lands everything it read before it commits, so
+    new files (:func:`land_when_due` lets small files wait). To have Kafka count
+    each kind by itself, start each table with a subscription of its own. Each micro-batch lands everything it read before it commits, so
     no row waits in a buffer when the feed goes quiet, and a busy feed lands in
     large files. With ``available_now`` the queries land everything available
     and stop. Progress is kept under ``checkpoint_root``, one folder per sink.
@@ -90,6 +95,8 @@ def start_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: str
     """
     queries = {}
     for kind, select in SINKS:
+        if kind not in kinds:
+            continue
         classified = classify_feed(records_for(kind, feed_stream, prompts_topic), prompts_topic)
         rows = select(classified).observe(f"landed_{kind}", F.count(F.lit(1)).alias("rows"))
         writer = (rows.writeStream.format("parquet")
@@ -116,3 +123,54 @@ def resume_ingest(feed_stream: DataFrame, landing_root: str, checkpoint_root: st
                            available_now=True)
     streams.await_termination()
     return streams.rows_written()
+
+
+@dataclass(frozen=True)
+class Flush:
+    """One landing of waiting records: the kind that was due, why (``rows`` or
+    ``time``), and the rows landed per table."""
+    kind: str
+    reason: str
+    written: dict[str, int]
+
+
+def _waiting(spark: SparkSession, folder: str, since: dict[str, dt.datetime],
+             prompts_topic: str) -> tuple[dict[str, int], dt.datetime | None]:
+    """Records per kind in files newer than ``since``, and the newest file's time.
+    Only the topics of new files are read."""
+    written = F.col("_metadata.file_modification_time")
+    files = spark.read.schema(FEED).parquet(folder).where(written > F.lit(min(since.values())))
+    counts = [F.count_if((written > F.lit(since[kind])) & records).alias(kind) for kind, records in (
+        (PROMPTS, F.col("topic").eqNullSafe(prompts_topic)), (RESPONSES, ~F.col("topic").eqNullSafe(prompts_topic)))]
+    row = files.agg(*counts, F.max(written).alias("newest")).first()
+    return {kind: row[kind] for kind in since}, row["newest"]
+
+
+def land_when_due(spark: SparkSession, folder: str, landing_root: str, checkpoint_root: str,
+                  prompts_topic: str = PROMPTS_TOPIC, max_rows: int = 50, max_secs: float = 15.0,
+                  poll_secs: float = 1.0) -> Iterator[Flush]:
+    """Land the feed files of ``folder`` as they come, but not each one by itself.
+
+    Prompts and responses are counted apart. A kind lands once ``max_rows`` of its
+    records wait, and at the latest ``max_secs`` after it last landed, also when no
+    new file comes; rejects land with either. Runs until the caller stops taking
+    flushes, each of which is reported, those without rows too.
+
+    The counts only decide when a flush starts. What it lands is decided by the
+    checkpoint, as in :func:`resume_ingest`, so every record lands exactly once.
+    """
+    since = dict.fromkeys((PROMPTS, RESPONSES), dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc))
+    landed_at = dict.fromkeys(since, time.monotonic())
+    while True:
+        waiting, newest = _waiting(spark, folder, since, prompts_topic)
+        for kind in since:
+            full = waiting[kind] >= max_rows
+            if not full and time.monotonic() - landed_at[kind] < max_secs:
+                continue
+            streams = start_ingest(read_envelope_stream(spark, folder), landing_root, checkpoint_root,
+                                   prompts_topic, available_now=True, kinds=(kind, REJECTS))
+            streams.await_termination()
+            landed_at[kind] = time.monotonic()
+            since[kind] = newest.astimezone(dt.timezone.utc) if newest else since[kind]
+            yield Flush(kind, "rows" if full else "time", streams.rows_written())
+        time.sleep(poll_secs)

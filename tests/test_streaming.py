@@ -180,3 +180,35 @@ def test_an_event_stream_keeps_only_the_topics_asked_for(spark, data_dir, run_di
     got = Counter(tuple(r) for r in spark.read.parquet(f"{run_dir}/out").collect())
     expected = feed.where("topic = 'llm.prompts'").select("topic", "partition", "offset")
     assert got and got == Counter(tuple(r) for r in expected.collect())
+
+
+def test_few_records_wait_and_many_land_at_once(spark, run_dir):
+    import json
+    import time
+
+    from promptmeter.schemas import FEED
+    from promptmeter.streaming.ingest import land_when_due
+
+    def send(topic, kind, first, n):
+        # Made-up events; they lack most fields of a response, so those are rejects.
+        event = {"ts": "2024-01-01T10:00:00+00:00", "user_id": "u", "team": "t", "model": "m", "prompt_hash": "h"}
+        rows = [(None, json.dumps(event | {"event_type": kind, "prompt_id": f"p{i}"}).encode(), topic, 0, i, None, 0)
+                for i in range(first, first + n)]
+        spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(f"{run_dir}/feed")
+
+    send("llm.prompts", "prompt", 0, 60)
+    send("llm.responses", "response", 0, 3)
+    started = time.monotonic()
+    flushes = land_when_due(spark, f"{run_dir}/feed", f"{run_dir}/landing", f"{run_dir}/ckpt",
+                            max_secs=6, poll_secs=0.2)
+    first = next(flushes)
+    assert (first.kind, first.reason, first.written["prompts"]) == ("prompts", "rows", 60)
+    second = next(flushes)
+    assert (second.kind, second.reason) == ("responses", "time") and time.monotonic() - started >= 6
+    # Few prompts wait for the time limit, and land although nothing follows them.
+    send("llm.prompts", "prompt", 60, 5)
+    third = next(flush for flush in flushes if flush.kind == "prompts")
+    assert (third.reason, third.written["prompts"]) == ("time", 5)
+    flushes.close()
+    landed = Counter(r.kind for r in landed_positions(spark, f"{run_dir}/landing").collect())
+    assert landed == {"prompt": 65, "reject": 3}
