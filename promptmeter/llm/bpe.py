@@ -4,13 +4,13 @@ Reads the vocabulary, merges and text rules from a tokenizer's JSON file, and
 gives the ids that the tokenizers library gives for that file. A word starts as
 a doubly linked list of symbols; a priority queue yields the neighbouring pair
 with the lowest merge rank, and entries that an earlier merge has made stale
-are skipped. Only code points that Unicode had not assigned in version 14 may be
-split differently.
+are skipped.
 """
 
 import heapq
 import json
 import os
+import re
 import unicodedata
 
 import numpy as np
@@ -29,6 +29,37 @@ _CACHED_WORDS = 200_000
 _BATCH = 256
 
 
+# The library follows other Unicode versions than Python and ``regex`` do. These are
+# the characters that it treats differently, as code points and ranges in hexadecimal.
+#: Combining marks added after Unicode 9: normalisation leaves them where they are.
+_FIXED_MARKS = """
+    7FD 898-89F 8CA-8D3 9FE C3C D3B-D3C EBA 1715 1ABF-1ACE 1DF6-1DFA A82C 10D24-10D27 10EAB-10EAC
+    10EFD-10EFF 10F46-10F50 10F82-10F85 11070 1133B 1145E 11839-1183A 11930 1193D-1193E 11943 119E0
+    11A34 11A47 11A99 11D42 11D44-11D45 11D97 11F41-11F42 16FF0-16FF1 1E08F 1E130-1E136 1E2AE
+    1E2EC-1E2EF 1E4EC-1E4EF"""
+#: Letters and numbers added after Unicode 16: they count as symbols.
+_SYMBOLS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-3FC3F"""
+#: Capital letters added with Unicode 16 and 17, and their small ones.
+_SMALL = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
+    0xA7DA: 0xA7DB, 0xA7DC: 0x19B, **{c: c + 32 for c in range(0x10D50, 0x10D66)},
+    **{c: c + 27 for c in range(0x16EA0, 0x16EB9)}}
+
+
+def _ranges(listed: str) -> str:
+    """Code points and ranges as the inside of a character class."""
+    return "".join("-".join(chr(int(end, 16)) for end in item.split("-")) for item in listed.split())
+
+
+_MARK = re.compile(f"([{_ranges(_FIXED_MARKS)}])")
+_RARE = re.compile(f"[{_ranges(_FIXED_MARKS)}{_ranges(_SYMBOLS)}{''.join(map(chr, _SMALL))}]")
+
+
 def byte_characters() -> list[str]:
     """The character that stands for each byte in a byte-level vocabulary:
     itself if it is printable, else the next one from U+0100 on."""
@@ -54,24 +85,36 @@ class Tokenizer:
         self.inner = [ids[c] for c in characters]
         self.last = [ids[c + suffix] for c in characters]
         splits = [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
-        self.words = regex.compile(splits[0]["pattern"]["Regex"])
+        pattern = splits[0]["pattern"]["Regex"]
+        self.words = regex.compile(pattern)
+        for kind in (r"\p{L}", r"\p{N}"):
+            pattern = pattern.replace(kind, f"[{kind}--[{_ranges(_SYMBOLS)}]]")
+        self.rare_words = regex.compile(pattern, regex.V1)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.steps = spec["normalizer"]["normalizers"]
         self.cache: dict[str, bytes] = {}
 
-    def normalize(self, text: str) -> str:
+    def normalize(self, text: str, rare: bool = False) -> str:
+        """``text`` by the file's text rules; ``rare`` if it holds any of ``_RARE``."""
         for step in self.steps:
             if step["type"] == "NFC":
-                text = unicodedata.normalize("NFC", text)
+                parts = _MARK.split(text) if rare else [text]
+                text = "".join([unicodedata.normalize("NFC", part) for part in parts])
             elif step["type"] == "Replace":
                 text = regex.sub(step["pattern"]["Regex"], step["content"], text)
             elif step["type"] == "Lowercase":
                 # Character by character: a final sigma gets no form of its own.
                 text = "σ".join(part.lower() for part in text.split("Σ"))
+                text = text.translate(_SMALL) if rare else text
             else:
                 raise ValueError(f"unknown text rule {step['type']}")
         return text
 
+    def split(self, text: str) -> list[str]:
+        """The words of ``text`` that are encoded by themselves."""
+        rare = not text.isascii() and _RARE.search("".join(set(text))) is not None
+        return (self.rare_words if rare else self.words).findall(self.normalize(text, rare))
+
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""
         data = word.encode("utf-8")
@@ -111,7 +154,7 @@ class Tokenizer:
         packed, known = self._packed, self.cache.get
         return b"".join(
             np.array([self.special[part]], "<u4").tobytes() if i % 2
-            else b"".join([known(w) or packed(w) for w in self.words.findall(self.normalize(part))])
+            else b"".join([known(w) or packed(w) for w in self.split(part)])
             for i, part in enumerate(parts))
 
     def decode(self, ids: bytes | None) -> str:

@@ -3,7 +3,6 @@
 import hashlib
 import os
 import random
-import unicodedata
 
 import numpy as np
 import pytest
@@ -34,11 +33,21 @@ def samples():
         low, high = rng.choice(blocks)
         text = "".join(chr(rng.choice([rng.randint(low, high), rng.randint(65, 122), 32]))
                        for _ in range(rng.randint(1, 60)))
-        # Libraries differ in which new letters they know already.
-        yield "".join(c for c in text if unicodedata.category(c) != "Cn")
+        yield text
 
 
-def test_equal_to_the_library(definition, library):
+def every_character():
+    """All characters alone, between marks and between words, many to a text; of the large
+    blocks of ideographs, syllables and private use only some."""
+    large = [(0x3500, 0xD700), (0xE000, 0xF8FF), (0x20000, 0x110000)]
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000
+              and (c % 97 == 0 or not any(low <= c < high for low, high in large))]
+    for at in range(0, len(points), 100):
+        yield " ".join(f"{chr(c)} a{chr(c)}\u0323\u0345{chr(c)} x{chr(c)}1" for c in points[at:at + 100])
+
+
+@pytest.mark.parametrize("samples", [samples, every_character])
+def test_equal_to_the_library(definition, library, samples):
     own = Tokenizer(definition)
     wrong = []
     for text in samples():
