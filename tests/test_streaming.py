@@ -38,6 +38,19 @@ def test_restarts_land_every_record_once(spark, data_dir, run_dir):
     assert landed == expected
 
 
+def test_a_larger_feed_is_dealt_to_more_tasks(spark, data_dir, run_dir):
+    read_feed(spark, f"{data_dir}/sf0.001").repartition(12).write.parquet(f"{run_dir}/feed")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        ingest_feed_folder(spark, f"{run_dir}/feed", f"{run_dir}/landing", f"{run_dir}/ckpt")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    # Each task lands files of its own.
+    landed = spark.read.parquet(f"{run_dir}/landing/bronze/prompts").inputFiles()
+    assert len(landed) > spark.sparkContext.defaultParallelism
+
+
 def test_stream_rollup_equals_refresh(spark, data_dir, run_dir):
     root = f"{data_dir}/sf0.001"
     prompts, responses = read_prompt_log(spark, root), read_response_log(spark, root)
